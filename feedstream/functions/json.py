@@ -11,19 +11,57 @@ complete when the text itself closes early.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_strict_json(text: Column) -> Column:
-    """Parse strict JSON text to VARIANT; NULL for NULL, invalid or trailing text."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _closes_early(text: Column) -> Column:
+    # Only text holding a "]" can close the wrapper early, so the second scan
+    # runs on few rows.
+    scan = F.json_array_length(F.concat(F.lit("["), text)).isNotNull()
+    return F.when(F.instr(text, "]") > 0, scan).otherwise(F.lit(False))
+
+
+def _strict(wrapped: Column, closes_early: Column) -> Column:
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    closes_early = F.json_array_length(F.concat(F.lit("["), text)).isNotNull()
     return F.when(first.isNotNull() & single & ~closes_early, first)
 
 
+def parse_strict_json(text: Column) -> Column:
+    """Parse strict JSON text to VARIANT; NULL for NULL, invalid or trailing text.
+
+    As one expression the parse may be evaluated more than once per row when
+    the optimizer inlines it; ``with_strict_json`` parses exactly once.
+    """
+    return _strict(_wrapped(text), _closes_early(text))
+
+
+def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the strict JSON value of column ``text`` (VARIANT, NULL when invalid).
+
+    The parse runs inside a one-row generator, so it is evaluated once per row:
+    filters on the result cannot be pushed below it and projections cannot
+    copy the parse into several expressions.
+    """
+    staged = df.select(
+        "*",
+        F.inline(
+            F.array(F.struct(_wrapped(F.col(text)).alias("_wrapped"), _closes_early(F.col(text)).alias("_closes")))
+        ),
+    )
+    return staged.withColumn(out, _strict(F.col("_wrapped"), F.col("_closes"))).drop("_wrapped", "_closes")
+
+
+def bind(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` evaluated once per row (behind a one-row generator)."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def is_json_string(doc: Column, path: str) -> Column:
     """True when ``path`` exists in ``doc`` and holds a JSON string; never NULL."""
     member = F.try_variant_get(doc, path, "variant")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstream.functions.json import is_json_string, parse_strict_json, string_at
+from feedstream.functions.json import bind, is_json_string, string_at, with_strict_json
 from feedstream.schemas import POST_FIELDS
 
 OK = "ok"
@@ -37,13 +37,13 @@ def is_post(child: Column, fields=POST_FIELDS) -> Column:
 def parse_listings(polls: DataFrame, body: str = "body") -> DataFrame:
     """Add ``status`` (ok, bad_json, bad_envelope) and ``children`` (ARRAY<VARIANT>).
 
-    ``children`` is NULL unless the status is ok.
+    ``children`` is NULL unless the status is ok.  The body is parsed once per
+    row and the children array is built once per row.
     """
-    doc = parse_strict_json(F.col(body))
+    parsed = with_strict_json(polls, body, "_doc")
+    parsed = bind(parsed, "children", F.try_variant_get(F.col("_doc"), "$.data.children", "array<variant>"))
     return (
-        polls.withColumn("_doc", doc)
-        .withColumn("children", F.try_variant_get(F.col("_doc"), "$.data.children", "array<variant>"))
-        .withColumn(
+        parsed.withColumn(
             "status",
             F.when(F.col("_doc").isNull(), F.lit(BAD_JSON))
             .when(F.col("children").isNull(), F.lit(BAD_ENVELOPE))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstream.functions.codec import utf8_text
-from feedstream.functions.json import is_json_string, parse_strict_json, string_at
+from feedstream.functions.json import is_json_string, string_at, with_strict_json
 from feedstream.operators.listings import BAD_JSON, BAD_POST
 from feedstream.schemas import POST_FIELDS
 
@@ -25,7 +25,7 @@ def classify_values(records: DataFrame, value: str = "value", fields=POST_FIELDS
     """
     dtype = dict(records.dtypes)[value]
     raw = utf8_text(value) if dtype == "binary" else F.col(value)
-    with_doc = records.withColumn("raw", raw).withColumn("_doc", parse_strict_json(F.col("raw")))
+    with_doc = with_strict_json(records.withColumn("raw", raw), "raw", "_doc")
     valid = F.lit(True)
     for name in fields:
         valid = valid & is_json_string(F.col("_doc"), f"$.{name}")

@@ -67,3 +67,77 @@ def count_change_lines(spark: SparkSession, tables_dir: str, label: str = COUNT_
     """One labelled line per change of the count table (batch rendering)."""
     rows = C.distinct_changes(_changes(spark, tables_dir))
     return rows.select("partition", "offset", change_line(label, F.col("key"), F.col("value")).alias("line"))
+
+
+# Reference SQL (DuckDB dialect, the landed tables as views named after them)
+# stating what the changelog reports return.  ``changes`` is one row per
+# changelog record with a non-NULL key, the value decoded from 8 big-endian bytes.
+CHANGES_CTE = """
+WITH changes AS (
+  SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS key,
+         (CASE WHEN u >= 9223372036854775808 THEN u::HUGEINT - 18446744073709551616
+               ELSE u::HUGEINT END)::BIGINT AS value
+  FROM (SELECT *, ('0x' || hex(value))::UBIGINT AS u FROM count_changelog)
+  WHERE key IS NOT NULL
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS from_last
+  FROM changes
+)
+"""
+
+COUNT_CHANGES_SQL = CHANGES_CTE + 'SELECT "partition", "offset", key, value FROM changes'
+
+COMPACTED_CHANGELOG_SQL = CHANGES_CTE + 'SELECT key, "partition", "offset", value FROM ordered WHERE from_last = 1'
+
+LATEST_COUNTS_SQL = CHANGES_CTE + "SELECT key, value FROM ordered WHERE from_last = 1 AND value IS NOT NULL"
+
+COUNTS_AS_OF_SQL = (
+    CHANGES_CTE.replace(
+        "WHERE key IS NOT NULL", "WHERE key IS NOT NULL AND \"timestamp\" <= TIMESTAMPTZ '2026-03-16 00:00:00+00'"
+    )
+    + "SELECT key, value FROM ordered WHERE from_last = 1 AND value IS NOT NULL"
+)
+
+TOMBSTONED_KEYS_SQL = (
+    CHANGES_CTE
+    + """
+, kept AS (
+  SELECT key, value AS last_value,
+         row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS from_last
+  FROM changes WHERE value IS NOT NULL
+)
+SELECT o.key, o."partition", o."offset", k.last_value
+FROM ordered o LEFT JOIN kept k ON k.key = o.key AND k.from_last = 1
+WHERE o.from_last = 1 AND o.value IS NULL
+"""
+)
+
+COUNT_REGRESSIONS_SQL = (
+    CHANGES_CTE
+    + """
+, lagged AS (
+  SELECT *, lag(value) OVER (PARTITION BY key ORDER BY "offset", "partition") AS previous_value FROM changes
+)
+SELECT "partition", "offset", key, previous_value, value FROM lagged WHERE value < previous_value
+"""
+)
+
+COUNT_CHANGE_STATS_SQL = (
+    CHANGES_CTE
+    + """
+SELECT key, count(*) AS changes, count(*) FILTER (WHERE value IS NULL) AS deletes,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min(value) AS min_value, max(value) AS max_value
+FROM changes GROUP BY key
+"""
+)
+
+COUNT_CHANGE_LINES_SQL = (
+    CHANGES_CTE
+    + """
+SELECT "partition", "offset",
+       '[Reddit Post Count Table]: ' || key || ', ' || coalesce(value::VARCHAR, 'null') AS line
+FROM changes
+"""
+)

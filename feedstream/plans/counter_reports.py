@@ -40,3 +40,18 @@ def counter_stray_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records on the counter topic that the counter writer did not send."""
     rows = R.distinct_records(_records(spark, tables_dir), "key", "value").where(~is_counter_record())
     return R.decode_records(rows).select("partition", "offset", "key", "value")
+
+
+# Reference SQL (DuckDB dialect): one metadata line per distinct counter record.
+COUNTER_LINES_SQL = """
+SELECT "partition", "offset",
+       'Topic: ' || topic || ', Partition: ' || "partition" || ',Key:' || coalesce(decode(key), 'null')
+       || ', Value: ' || coalesce(decode(value), 'null') || ', ' AS line
+FROM (SELECT DISTINCT topic, "partition", "offset", key, value FROM counter_records)
+"""
+
+# Reference SQL (DuckDB dialect): every distinct counter record republished to partition 0.
+REPUBLISHED_COUNTER_RECORDS_SQL = """
+SELECT DISTINCT "partition" AS source_partition, "offset" AS source_offset, 0 AS "partition", key, value
+FROM counter_records
+"""

@@ -143,3 +143,15 @@ def poll_gaps(spark: SparkSession, tables_dir: str, gap_us: int = 1_800_000_000)
     return prev.where(F.col("previous_exists") & (gap > F.lit(gap_us))).select(
         "poll_id", F.col("previous_poll_id"), "fetched_at", gap.alias("gap_us")
     )
+
+
+# Reference SQL (DuckDB dialect): polls fetched more than 30 minutes after the one before.
+POLL_GAPS_SQL = """
+WITH p AS (
+  SELECT poll_id, fetched_at,
+         lag(poll_id) OVER w AS previous_poll_id, lag(fetched_at) OVER w AS previous_fetched_at
+  FROM listing_polls WINDOW w AS (ORDER BY fetched_at, poll_id))
+SELECT poll_id, previous_poll_id, fetched_at,
+       epoch_us(fetched_at) - epoch_us(previous_fetched_at) AS gap_us
+FROM p WHERE epoch_us(fetched_at) - epoch_us(previous_fetched_at) > 1800000000
+"""

@@ -82,8 +82,8 @@ def decode_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.decode_records(rows).select("partition", "offset", "timestamp", "key", "value")
 
 
-def dedupe_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per (topic, partition, offset), every column unchanged."""
+def distinct_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (topic, partition, offset), every column unchanged (batch form)."""
     return _records(spark, tables_dir).distinct()
 
 
@@ -109,7 +109,7 @@ def latest_post_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("key", "_p.partition", "_p.offset", "_p.title", "_p.subreddit", "_p.url")
 
 
-def record_trace_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trace_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One trace line per record, NULL keys and values included (batch rendering)."""
     rows = R.decode_records(R.distinct_records(_records(spark, tables_dir), "key", "value"))
     return rows.select("partition", "offset", trace_line(F.col("key"), F.col("value")).alias("line"))
@@ -138,3 +138,18 @@ def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records more than an hour behind their partition's high-water writer time."""
     return T.late_records(_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, the landed tables as views named after them).
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM post_records),
+w AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM r)
+SELECT "partition", "offset", "timestamp", high_water,
+       epoch_us(high_water) - epoch_us("timestamp") AS lateness_us
+FROM w WHERE epoch_us(high_water) - epoch_us("timestamp") > 3600000000
+"""
+
+DEDUPED_POST_RECORDS_SQL = "SELECT DISTINCT topic, \"partition\", \"offset\", \"timestamp\", key, value FROM post_records"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from feedstream.functions.codec import utf8_bytes
 from feedstream.schemas import ENVELOPE
 from feedstream.sources.tables import stream_parquet
+from feedstream.streaming.runner import write_batch
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
@@ -55,7 +56,8 @@ class Topic:
     def read(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
         """Batch read of the whole topic as envelope rows."""
         if self.path is not None:
-            return spark.read.schema(ENVELOPE).parquet(self.path).where(F.col("topic") == self.name)
+            rows = spark.read.schema(ENVELOPE).parquet(self.path)
+            return rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
         reader = (
             spark.read.format("kafka")
             .option("subscribe", self.name)
@@ -69,9 +71,8 @@ class Topic:
     ) -> DataFrame:
         """Streaming read from the earliest record (Kafka's Spark source defaults to the latest)."""
         if self.path is not None:
-            return stream_parquet(spark, self.path, ENVELOPE, max_files_per_trigger).where(
-                F.col("topic") == self.name
-            )
+            rows = stream_parquet(spark, self.path, ENVELOPE, max_files_per_trigger)
+            return rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
         reader = (
             spark.readStream.format("kafka")
             .option("subscribe", self.name)
@@ -119,3 +120,16 @@ class Topic:
             .options(**(producer_options or {}))
             .save()
         )
+
+    def write_batch(self, records: DataFrame, writer: str, batch_id: int) -> None:
+        """Append one micro-batch of ``records`` from ``writer``.
+
+        On Parquet the batch lands in its own folder and a replay of the same
+        batch replaces it.  Kafka appends again on replay (at least once);
+        readers count each (partition, offset) once either way.
+        """
+        if self.path is None:
+            self.write(records)
+            return
+        rows = self.envelope(records).sortWithinPartitions("partition", "offset")
+        write_batch(rows, self.path, writer, batch_id)

@@ -28,11 +28,11 @@ CASES = [
     (post_topic_reports.hourly_key_counts, brute.r_hourly_key_counts),
     (post_topic_reports.key_first_last_seen, brute.r_key_first_last_seen),
     (post_topic_reports.decode_topic_records, brute.r_decode_topic_records),
-    (post_topic_reports.dedupe_landed_records, brute.r_dedupe_landed_records),
+    (post_topic_reports.distinct_landed_records, brute.r_dedupe_landed_records),
     (post_topic_reports.decode_post_messages, brute.r_decode_post_messages),
     (post_topic_reports.post_message_rejects, brute.r_post_message_rejects),
     (post_topic_reports.latest_post_by_key, brute.r_latest_post_by_key),
-    (post_topic_reports.record_trace_lines, brute.r_record_trace_lines),
+    (post_topic_reports.trace_lines, brute.r_record_trace_lines),
     (post_topic_reports.key_value_mismatch, brute.r_key_value_mismatch),
     (post_topic_reports.invalid_utf8_records, brute.r_invalid_utf8_records),
     (post_topic_reports.subreddit_case_variants, brute.r_subreddit_case_variants),
@@ -115,3 +115,21 @@ def test_approximate_reports_within_bounds(spark, dataset):
             assert k not in heavy
     for k, est in heavy.items():
         assert abs(est - counts[k]) <= 0.001 * n
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize(
+    "plan,expected",
+    [
+        ("daily_topic_volume", brute.r_daily_topic_volume),
+        ("partition_offset_ranges", brute.r_partition_offset_ranges),
+        ("key_partition_conflicts", brute.r_key_partition_conflicts),
+        ("reject_summary", brute.r_reject_summary),
+    ],
+)
+def test_topic_health_matches_brute_force(spark, dataset, plan, expected):
+    from feedstream.plans import topic_health
+
+    d = data_dir(dataset)
+    got = brute.normalize_rows(tuple(r) for r in getattr(topic_health, plan)(spark, d).collect())
+    assert got == brute.normalize_rows(expected(d))

@@ -80,19 +80,27 @@ def listing_posts(polls: DataFrame, keep=("poll_id", "pos")) -> DataFrame:
     return project_posts(children, keep=keep)
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of parsed listings in one pass over them.
+
+    A bad listing unnests to one placeholder element, so bad listings and bad
+    children come out of the same generator.
+    """
+    ok = F.col("status") == OK
+    elements = F.when(ok, F.col("children")).otherwise(F.array(F.lit(None).cast("variant")))
+    rows = parsed.select("poll_id", "status", "body", F.posexplode(elements).alias("pos", "child"))
+    return rows.where((F.col("status") != OK) | ~is_post(F.col("child"))).select(
+        "poll_id",
+        F.when(F.col("status") == OK, F.col("pos")).alias("pos"),
+        F.when(F.col("status") == OK, F.lit(BAD_POST)).otherwise(F.col("status")).alias("reason"),
+        F.when(F.col("status") == OK, F.to_json("child")).otherwise(F.col("body")).alias("raw"),
+    )
+
+
 def listing_rejects(polls: DataFrame) -> DataFrame:
     """The ingest quarantine: bad listings (``pos`` NULL, ``raw`` = body) and
     bad children of good listings (``raw`` = the element as JSON text)."""
-    parsed = parse_listings(polls)
-    bad_listings = parsed.where(F.col("status") != OK).select(
-        "poll_id", F.lit(None).cast("int").alias("pos"), F.col("status").alias("reason"), F.col("body").alias("raw")
-    )
-    bad_children = (
-        explode_children(parsed)
-        .where(~F.col("is_post"))
-        .select("poll_id", "pos", F.lit(BAD_POST).alias("reason"), F.to_json("child").alias("raw"))
-    )
-    return bad_listings.unionByName(bad_children)
+    return rejects_of(parse_listings(polls))
 
 
 def poll_summary(polls: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ _BUCKET = "_bucket"
 
 def offset_bucket(offset: str = "offset", width: int = DEFAULT_OFFSET_BUCKET) -> Column:
     """Bucket number of an offset: offsets [b * width, (b + 1) * width) share bucket b."""
-    return F.floor(F.col(offset) / F.lit(width)).cast("bigint")
+    return F.expr(f"`{offset}` div {int(width)}")
 
 
 def _group_window(by: Sequence[str]):
@@ -45,10 +45,12 @@ def running_count(
 
     ``bucket`` must be non-decreasing in ``order`` within a group.
     """
-    rows = df.withColumn(_BUCKET, bucket)
+    rows = df.withColumn(_BUCKET, bucket).where(F.col(_BUCKET).isNotNull())
     in_bucket = Window.partitionBy(*by, _BUCKET).orderBy(*order)
     numbered = rows.withColumn("_n", F.row_number().over(in_bucket))
-    sizes = rows.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    # Sizes come from the numbered rows, so both sides of the join below share
+    # one shuffle of the records.
+    sizes = numbered.groupBy(*by, _BUCKET).agg(F.max("_n").alias("_size"))
     before = sizes.select(
         *by,
         _BUCKET,
@@ -73,12 +75,12 @@ def running_max_before(
 
     Rows sharing ``order_col`` do not see each other.  NULL when there is none.
     """
-    rows = df.withColumn(_BUCKET, bucket)
+    rows = df.withColumn(_BUCKET, bucket).where(F.col(_BUCKET).isNotNull())
     in_bucket = (
         Window.partitionBy(*by, _BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     )
     within = rows.withColumn("_within", F.max(value).over(in_bucket))
-    bucket_max = rows.groupBy(*by, _BUCKET).agg(F.max(value).alias("_bmax"))
+    bucket_max = within.groupBy(*by, _BUCKET).agg(F.max(value).alias("_bmax"))
     earlier = bucket_max.select(
         *by,
         _BUCKET,
@@ -104,14 +106,14 @@ def with_previous(
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the row just
     before in ``order`` within the ``by`` group (NULL for the first row), and
     ``prefix + "exists"``, whether there is such a row."""
-    rows = df.withColumn(_BUCKET, bucket)
+    rows = df.withColumn(_BUCKET, bucket).where(F.col(_BUCKET).isNotNull())
     in_bucket = Window.partitionBy(*by, _BUCKET).orderBy(*order)
     lagged = rows.select(
         "*",
         F.row_number().over(in_bucket).alias("_rn"),
         *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in carry],
     )
-    last = rows.groupBy(*by, _BUCKET).agg(
+    last = lagged.groupBy(*by, _BUCKET).agg(
         F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
     )
     carried = last.select(
@@ -123,3 +125,37 @@ def with_previous(
         out = out.withColumn(prefix + c, F.when(first, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lag_{c}")))
     out = out.withColumn(prefix + "exists", ~first | F.col("_prev_last").isNotNull())
     return out.drop("_rn", "_prev_last", _BUCKET, *[f"_lag_{c}" for c in carry])
+
+
+def previous_in_global_order(
+    df: DataFrame,
+    order: Sequence[str],
+    carry: Sequence[str],
+    partitions: int | None = None,
+    prefix: str = "previous_",
+) -> DataFrame:
+    """Like ``with_previous`` over one global order, without a group key.
+
+    Rows are range-partitioned on ``order`` (Spark samples the order columns
+    to cut ``partitions`` ranges of similar size), the previous row is found
+    inside each range, and the first row of a range takes the last row of the
+    nearest earlier non-empty range from a table with one row per range.
+    That table is bounded by ``partitions``, so it is broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    lagged = ranged.select(
+        "*",
+        F.row_number().over(in_range).alias("_rn"),
+        *[F.lag(c).over(in_range).alias(f"_lag_{c}") for c in carry],
+    )
+    last = lagged.groupBy("_range").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    carried = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_prev_last"))
+    out = lagged.join(F.broadcast(carried), "_range", "inner")
+    first = F.col("_rn") == 1
+    for c in carry:
+        out = out.withColumn(prefix + c, F.when(first, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lag_{c}")))
+    out = out.withColumn(prefix + "exists", ~first | F.col("_prev_last").isNotNull())
+    return out.drop("_rn", "_prev_last", "_range", *[f"_lag_{c}" for c in carry])

@@ -51,7 +51,7 @@ def count_updates(records: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET)
     ``partition``, ``offset``, ``key``, ``count``; each key's counts run 1..n.
     """
     counted = (
-        records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        records.where(F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("offset").isNotNull())
         .select("partition", "offset", utf8_text("key").alias("key"))
         .withColumn("_b", offset_bucket("offset", bucket_width))
         # One shuffle places each (key, offset bucket) in one task; the

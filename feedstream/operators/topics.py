@@ -85,23 +85,21 @@ def partition_skew(records: DataFrame) -> DataFrame:
     smallest key), its records and its share of the partition."""
     rows = distinct_records(records, "key").withColumn("key", utf8_text("key"))
     per_key = rows.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("_n"))
-    keyed = per_key.where(F.col("key").isNotNull())
+    keyed = F.col("key").isNotNull()
     # The top key is the smallest (-records, key): most records, then smallest key.
-    top = keyed.groupBy("partition").agg(
-        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("key").alias("key"))).alias("_top"),
-        F.count(F.lit(1)).alias("keys"),
+    top = F.struct((-F.col("_n")).alias("neg"), F.col("key").alias("key"))
+    per_partition = per_key.groupBy("partition").agg(
+        F.sum("_n").alias("records"),
+        F.count_if(keyed).alias("keys"),
+        F.min(F.when(keyed, top)).alias("_top"),
     )
-    totals = per_key.groupBy("partition").agg(F.sum("_n").alias("records"))
-    return (
-        totals.join(top, "partition", "left")
-        .select(
-            "partition",
-            "records",
-            F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
-            F.col("_top.key").alias("top_key"),
-            (-F.col("_top.neg")).alias("top_key_records"),
-            (-F.col("_top.neg") / F.col("records")).cast("double").alias("top_share"),
-        )
+    return per_partition.select(
+        "partition",
+        "records",
+        "keys",
+        F.col("_top.key").alias("top_key"),
+        (-F.col("_top.neg")).alias("top_key_records"),
+        (-F.col("_top.neg") / F.col("records")).cast("double").alias("top_share"),
     )
 
 

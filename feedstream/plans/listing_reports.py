@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.functions.time import day_number, utc_date
+from feedstream.functions.time import utc_date
 from feedstream.operators import listings as L
-from feedstream.operators.ordered import with_previous
+from feedstream.operators.ordered import previous_in_global_order
 from feedstream.sources.tables import read_table
 
 
@@ -108,26 +108,22 @@ def post_rank_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_posts_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable poll: posts, and posts whose url no earlier poll or position showed.
 
-    The first sighting of each url is a hash aggregate on one DECIMAL sort key
-    (poll_id, pos); the per-poll counts are then joined to the usable polls.
+    Posts per poll are counted inside each listing row; the first sighting of
+    each url is a hash aggregate on one DECIMAL sort key (poll_id, pos), and
+    the first sightings per poll are joined back to the usable polls.
     """
-    polls = L.parse_listings(_polls(spark, tables_dir))
-    usable = polls.where(F.col("status") == L.OK).select("poll_id")
+    polls = L.parse_listings(_polls(spark, tables_dir)).where(F.col("status") == L.OK)
+    per_poll = polls.select(
+        "poll_id", F.size(F.filter("children", lambda c: L.is_post(c))).cast("bigint").alias("posts")
+    )
     posts = L.project_posts(L.explode_children(polls), keep=("poll_id", "pos"))
     first_key = (F.col("poll_id").cast("decimal(20,0)") * F.lit(2147483648).cast("decimal(11,0)")) + F.col("pos")
     firsts = posts.groupBy("url").agg(F.min(first_key.cast("decimal(38,0)")).alias("_first"))
     new_per_poll = firsts.groupBy(F.floor(F.col("_first") / F.lit(2147483648)).cast("bigint").alias("poll_id")).agg(
         F.count(F.lit(1)).alias("new_posts")
     )
-    per_poll = posts.groupBy("poll_id").agg(F.count(F.lit(1)).alias("posts"))
-    return (
-        usable.join(per_poll, "poll_id", "left")
-        .join(new_per_poll, "poll_id", "left")
-        .select(
-            "poll_id",
-            F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
-            F.coalesce("new_posts", F.lit(0)).cast("bigint").alias("new_posts"),
-        )
+    return per_poll.join(new_per_poll, "poll_id", "left").select(
+        "poll_id", "posts", F.coalesce("new_posts", F.lit(0)).cast("bigint").alias("new_posts")
     )
 
 
@@ -135,10 +131,11 @@ def poll_gaps(spark: SparkSession, tables_dir: str, gap_us: int = 1_800_000_000)
     """Polls fetched more than ``gap_us`` microseconds after the poll before them.
 
     Polls are ordered by fetch time, ties by poll id.  The previous poll is
-    found inside day buckets, so no task holds the whole poll history.
+    found inside sampled ranges of that order, so no task holds the whole
+    poll history.
     """
     polls = _polls(spark, tables_dir).select("poll_id", "fetched_at")
-    prev = with_previous(polls, [], ["fetched_at", "poll_id"], day_number("fetched_at"), ["poll_id", "fetched_at"])
+    prev = previous_in_global_order(polls, ["fetched_at", "poll_id"], ["poll_id", "fetched_at"])
     gap = F.unix_micros("fetched_at") - F.unix_micros("previous_fetched_at")
     return prev.where(F.col("previous_exists") & (gap > F.lit(gap_us))).select(
         "poll_id", F.col("previous_poll_id"), "fetched_at", gap.alias("gap_us")

@@ -35,13 +35,15 @@ def post_offset(poll_id: str = "poll_id", pos: str = "pos"):
     return F.shiftleft(F.col(poll_id).cast("bigint"), POS_BITS) + F.col(pos)
 
 
-def ingest_frames(polls: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def ingest_frames(polls: DataFrame, strict: bool = False, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split landed polls into post records (envelope fields) and quarantine rows.
 
     With ``strict``, the post records fail the job at the first bad listing
-    or child (no promise about which rows were written before).
+    or child (no promise about which rows were written before).  ``parsed``
+    may pass ``parse_listings(polls)`` already computed (and cached).
     """
-    parsed = L.parse_listings(polls)
+    parsed = L.parse_listings(polls) if parsed is None else parsed
+    rejects = L.rejects_of(parsed)
     if strict:
         parsed = parsed.where(
             F.assert_true(
@@ -69,25 +71,20 @@ def ingest_frames(polls: DataFrame, strict: bool = False) -> tuple[DataFrame, Da
         post_offset().alias("offset"),
         F.col("fetched_at").alias("timestamp"),
     )
-    bad_listings = parsed.where(F.col("status") != L.OK).select(
-        "poll_id", F.lit(None).cast("int").alias("pos"), F.col("status").alias("reason"), F.col("body").alias("raw")
-    )
-    bad_children = children.where(~F.col("is_post")).select(
-        "poll_id", "pos", F.lit(L.BAD_POST).alias("reason"), F.to_json("child").alias("raw")
-    )
-    return records, bad_listings.unionByName(bad_children)
+    return records, rejects
 
 
 def ingest_batch(post_topic: Topic, quarantine_path: str, writer: str, strict: bool = False):
     """A ``foreachBatch`` function that ingests one micro-batch of polls."""
 
     def run(polls: DataFrame, batch_id: int) -> None:
-        polls = polls.persist()
-        records, rejects = ingest_frames(polls, strict=strict)
+        # Parse the batch once; posts and rejects are both read from the cache.
+        parsed = L.parse_listings(polls).persist()
+        records, rejects = ingest_frames(polls, strict=strict, parsed=parsed)
         post_topic.write_batch(records.select("key", "value", "offset", "timestamp"), writer, batch_id)
         if not strict:
             write_batch(rejects.select(*QUARANTINE_COLUMNS), quarantine_path, writer, batch_id)
-        polls.unpersist()
+        parsed.unpersist()
 
     return run
 

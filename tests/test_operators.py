@@ -15,7 +15,7 @@ from feedstream.operators import changelog as C
 from feedstream.operators import listings as L
 from feedstream.operators import posts as P
 from feedstream.operators import records as R
-from feedstream.operators.ordered import running_count, running_max_before, with_previous
+from feedstream.operators.ordered import previous_in_global_order, running_count, running_max_before, with_previous
 from feedstream.sources.listing_files import read_listing_files
 from tests import brute
 
@@ -250,3 +250,13 @@ def test_listing_files(spark, scratch):
     rows = read_listing_files(spark, scratch).collect()
     assert [(r.poll_id, r.body.startswith("{")) for r in rows] == [(7100000000, True)]
     assert [p.title for p in L.listing_posts(read_listing_files(spark, scratch)).collect()] == ["line1\nline2"]
+
+
+def test_previous_in_global_order_across_ranges(spark):
+    rows = [(i, (i * 7919) % 101, i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "id BIGINT, t BIGINT, tie INT")
+    got = {r.id: (r.previous_id, r.previous_exists) for r in previous_in_global_order(df, ["t", "id"], ["id"], partitions=7).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got[ordered[0][0]] == (None, False)
+    for a, b in zip(ordered, ordered[1:]):
+        assert got[b[0]] == (a[0], True)

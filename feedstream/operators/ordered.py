@@ -159,3 +159,34 @@ def previous_in_global_order(
         out = out.withColumn(prefix + c, F.when(first, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lag_{c}")))
     out = out.withColumn(prefix + "exists", ~first | F.col("_prev_last").isNotNull())
     return out.drop("_rn", "_prev_last", "_range", *[f"_lag_{c}" for c in carry])
+
+
+def number_rows(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "n", partitions: int | None = None
+) -> DataFrame:
+    """Add ``name`` = 0-based position of each row within its ``by`` group in ``order``.
+
+    Rows are range-partitioned on (``by``, ``order``); each range is numbered
+    inside one task and offset by the sizes of the earlier ranges of the same
+    group, taken from a table with one row per (range, group).  No task holds
+    more than one range.  ``order`` should be unique within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *by, *order).withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy("_range", *by).orderBy(*order)
+    numbered = ranged.withColumn("_n", F.row_number().over(in_range) - 1)
+    sizes = numbered.groupBy("_range", *by).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = sizes.select(
+        "_range",
+        *by,
+        F.coalesce(
+            F.sum("_size").over(_group_window(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    return (
+        numbered.join(earlier, ["_range", *by], "inner")
+        .withColumn(name, (F.col("_n") + F.col("_before")).cast("bigint"))
+        .drop("_range", "_n", "_before")
+    )

@@ -7,17 +7,17 @@ wrote, read back, so the result shows what a downstream reader would see.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.functions.codec import int64_to_bytes, utf8_bytes, utf8_text
+from feedstream.functions.codec import int64_to_bytes, utf8_text
 from feedstream.operators import changelog as C
 from feedstream.operators import records as R
 from feedstream.schemas import COUNT_TOPIC, COUNTER_TOPIC, POST_TOPIC
 from feedstream.session import run_folder
 from feedstream.sources.lines import read_lines
 from feedstream.sources.tables import read_table, table_path
-from feedstream.sources.topics import Topic, key_partition
+from feedstream.sources.topics import Topic
 from feedstream.streaming import await_all
 from feedstream.streaming.consumers import (
     start_change_feed,
@@ -26,7 +26,7 @@ from feedstream.streaming.consumers import (
     start_post_cards,
     start_record_tail,
 )
-from feedstream.streaming.counting import start_count_updates, start_post_count
+from feedstream.streaming.counting import changelog_records, start_count_updates, start_post_count
 from feedstream.streaming.ingest import POS_BITS, ingest_frames, read_quarantine, start_listing_ingest
 from feedstream.streaming.tables import read_table_version, start_count_table
 
@@ -217,13 +217,7 @@ def encode_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "encode_count_records")
     counts = R.count_by_key(read_table(spark, tables_dir, "post_records"))
     changelog = Topic(COUNT_TOPIC, path=f"{root}/count_topic", partitions=3)
-    placed = counts.withColumn("partition", key_partition(utf8_bytes("key"), changelog.partitions))
-    records = placed.select(
-        "key",
-        int64_to_bytes("count").alias("value"),
-        "partition",
-        (F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1).cast("bigint").alias("offset"),
-    )
+    records = changelog_records(counts, 0, changelog.partitions)
     changelog.write(records)
     return changelog.read(spark).select("key", "value")
 

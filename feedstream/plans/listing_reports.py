@@ -74,14 +74,15 @@ def distinct_posts_per_subreddit(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def approx_distinct_posts_per_subreddit(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per subreddit: estimated distinct posts (by url) from a HyperLogLog++ sketch.
+def approx_distinct_posts_per_subreddit(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per subreddit: estimated distinct posts (by url) from an HLL sketch.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps
-    each subreddit's sketch near 12 KiB.
+    A sketch starts as a short list and grows to at most 2^``lg_k`` four-bit
+    registers (8 KiB for 14), so small subreddits cost little; the relative
+    standard error is near 0.8%.  Sketches merge across tasks and days.
     """
     return _posts(spark, tables_dir).groupBy("subreddit").agg(
-        F.approx_count_distinct("url", rsd).cast("double").alias("approx_distinct_posts")
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).cast("double").alias("approx_distinct_posts")
     )
 
 

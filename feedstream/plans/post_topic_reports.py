@@ -49,10 +49,14 @@ def approx_heavy_subreddits(spark: SparkSession, tables_dir: str, share: float =
     return R.heavy_keys(R.count_by_key(_records(spark, tables_dir)), share)
 
 
-def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct decoded keys (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_keys(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct decoded keys from an HLL sketch.
+
+    ``lg_k`` = 16 gives a relative standard error near 0.4% with at most
+    2^16 four-bit registers per task; small key sets are counted exactly.
+    """
     keys = _records(spark, tables_dir).where(F.col("key").isNotNull()).select(utf8_text("key").alias("key"))
-    return keys.agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_keys"))
+    return keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("approx_keys"))
 
 
 def topic_replay_from_offsets(spark: SparkSession, tables_dir: str, start_offset: int = REPLAY_START_OFFSET) -> DataFrame:

@@ -20,11 +20,12 @@ so offsets grow with time and a replayed batch lands the same offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstream.functions.codec import int64_to_bytes, utf8_bytes, utf8_text
 from feedstream.functions.render import trace_line
+from feedstream.operators.ordered import number_rows
 from feedstream.sources.topics import Topic, key_partition
 from feedstream.streaming.runner import start
 
@@ -43,15 +44,17 @@ def running_counts(records: DataFrame) -> DataFrame:
 
 
 def changelog_records(updates: DataFrame, batch_id: int, partitions: int) -> DataFrame:
-    """Changelog records of one batch of updated totals (``key``, ``count``)."""
-    key_bytes = utf8_bytes("key")
-    placed = updates.withColumn("partition", key_partition(key_bytes, partitions))
-    n = F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1
-    return placed.select(
+    """Changelog records of one batch of updated totals (``key``, ``count``).
+
+    Updates are placed by key and numbered by key within each topic partition.
+    """
+    placed = updates.withColumn("partition", key_partition(utf8_bytes("key"), partitions))
+    numbered = number_rows(placed, ["partition"], ["key"], name="seq")
+    return numbered.select(
         "key",
         int64_to_bytes("count").alias("value"),
         "partition",
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + n).alias("offset"),
+        (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.col("seq")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
 

@@ -260,3 +260,14 @@ def test_previous_in_global_order_across_ranges(spark):
     assert got[ordered[0][0]] == (None, False)
     for a, b in zip(ordered, ordered[1:]):
         assert got[b[0]] == (a[0], True)
+
+
+def test_number_rows_across_ranges(spark):
+    from feedstream.operators.ordered import number_rows
+
+    rows = [(g, f"k{(i * 37) % 211:03d}") for g in (0, 1, 2) for i in range(211) if (i + g) % 4]
+    df = spark.createDataFrame(rows, "g INT, key STRING")
+    got = {(r.g, r.key): r.n for r in number_rows(df, ["g"], ["key"], partitions=5).collect()}
+    for g in (0, 1, 2):
+        keys = sorted(k for gg, k in rows if gg == g)
+        assert [got[(g, k)] for k in keys] == list(range(len(keys)))

@@ -50,3 +50,26 @@ def decode_posts(records: DataFrame, keep=("partition", "offset"), fields=POST_F
 def post_rejects(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Records whose value is not a valid post, with ``reason`` and the decoded ``raw`` text."""
     return classify_values(records).where(F.col("reason").isNotNull()).select(*keep, "reason", "raw")
+
+
+def validate_posts(records: DataFrame, on_error: str = "quarantine", keep=("partition", "offset")):
+    """Split records into (valid posts, rejects).
+
+    ``on_error="quarantine"`` returns both frames; ``"fail"`` returns the
+    valid posts from a frame that fails the job at the first invalid value
+    (the check sits in a filter, so it cannot be pruned away), and no rejects.
+    """
+    classified = classify_values(records)
+    if on_error == "quarantine":
+        valid = classified.where(F.col("reason").isNull()).select(*keep, *POST_FIELDS)
+        rejects = classified.where(F.col("reason").isNotNull()).select(*keep, "reason", "raw")
+        return valid, rejects
+    if on_error == "fail":
+        checked = classified.where(
+            F.assert_true(
+                F.col("reason").isNull(),
+                F.concat(F.lit("record is not a valid post: "), F.coalesce(F.col("reason"), F.lit(""))),
+            ).isNull()
+        )
+        return checked.select(*keep, *POST_FIELDS), None
+    raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")

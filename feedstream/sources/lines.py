@@ -19,9 +19,17 @@ LINES = T.StructType(
 )
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "append") -> None:
-    """Batch write of ``partition``, ``offset``, ``line`` rows."""
-    lines.select("partition", "offset", "line").write.mode(mode).json(path)
+def write_lines(lines: DataFrame, path: str, mode: str = "append", fmt: str = "json") -> None:
+    """Batch write of ``partition``, ``offset``, ``line`` rows.
+
+    ``fmt="json"`` keeps each line whole; ``fmt="text"`` writes the bare lines,
+    which suits single-line renderings only (a line holding a newline would
+    read back as two).
+    """
+    if fmt == "text":
+        lines.select("line").write.mode(mode).text(path)
+    else:
+        lines.select("partition", "offset", "line").write.mode(mode).json(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,31 @@ from feedstream.streaming.runner import start
 COUNT_STATE_NAME = "reddit-post-count"
 
 
+def tap_metrics(records: DataFrame, name: str) -> DataFrame:
+    """Observe every record that passes, without changing the data.
+
+    Per micro-batch, the query's progress reports ``records`` and ``skipped``
+    (NULL key or value, which the count ignores) under ``name``.
+    """
+    skipped = F.col("key").isNull() | F.col("value").isNull()
+    return records.observe(name, F.count(F.lit(1)).alias("records"), F.count_if(skipped).alias("skipped"))
+
+
+def read_count_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The count job's running totals as kept in its checkpointed state: ``key``, ``count``.
+
+    The aggregation's state operator is looked up by name in the checkpoint's
+    state metadata, next to the deduplication state of the same query.
+    """
+    location = f"{checkpoint}/count"
+    operators = spark.read.format("state-metadata").load(location)
+    op = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    if op is None:
+        raise ValueError(f"no aggregation state under {location}")
+    state = spark.read.format("statestore").option("operatorId", op[0]).load(location)
+    return state.select(F.col("key.key").alias("key"), F.col("value.count").alias("count"))
+
+
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Drop landed copies: one row per (topic, partition, offset)."""
     return records.dropDuplicates(["topic", "partition", "offset"])
@@ -40,7 +65,7 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 def running_counts(records: DataFrame) -> DataFrame:
     """Count per decoded key of records with a non-NULL key and value (never parsed)."""
     counted = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return counted.groupBy(utf8_text("key").alias("key")).agg(F.count(F.lit(1)).alias("count"))
+    return counted.select(utf8_text("key").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def changelog_records(updates: DataFrame, batch_id: int, partitions: int) -> DataFrame:
@@ -91,7 +116,7 @@ def start_post_count(
         writer = lines.writeStream.format("json").option("path", trace_path)
         queries.append(start(writer, f"{name}-trace", f"{checkpoint}/trace", trigger))
     source = post_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
-    source = dedupe_records(source) if dedupe else source
+    source = tap_metrics(dedupe_records(source) if dedupe else source, name)
     writer = running_counts(source).writeStream.outputMode("update").foreachBatch(publish_counts(changelog, name))
     queries.append(start(writer, name, f"{checkpoint}/count", trigger))
     return queries

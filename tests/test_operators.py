@@ -271,3 +271,17 @@ def test_number_rows_across_ranges(spark):
     for g in (0, 1, 2):
         keys = sorted(k for gg, k in rows if gg == g)
         assert [got[(g, k)] for k in keys] == list(range(len(keys)))
+
+
+def test_validate_posts_modes(spark):
+    from feedstream.operators.posts import validate_posts
+
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(VALUES)], "offset BIGINT, value STRING").withColumn(
+        "partition", F.lit(0)
+    )
+    valid, rejects = validate_posts(df)
+    assert valid.count() + rejects.count() == len(VALUES)
+    good = df.where(F.col("offset").isin([0, 1, 2, 13]))
+    assert validate_posts(good, on_error="fail")[0].count() == 4
+    with pytest.raises(Exception, match="not a valid post"):
+        validate_posts(df, on_error="fail")[0].collect()

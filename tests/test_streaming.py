@@ -170,3 +170,49 @@ def test_jobs_write_what_reports_compute(spark):
     hourly = jobs.hourly_key_counts_watermarked(spark, d)
     assert hourly.where(F.col("count") <= 0).count() == 0
     assert L.OK == "ok"
+
+
+def test_count_state_and_tap_metrics(spark, scratch):
+    from feedstream.streaming.counting import read_count_state
+
+    src = f"{scratch}/posts"
+    land("post_records", src, parts=2)
+    changelog = Topic("processed-reddit-posts", path=f"{scratch}/counts", partitions=3)
+    qs = start_post_count(spark, Topic("reddit-posts", path=src), changelog, None, f"{scratch}/ck", max_files_per_trigger=1)
+    await_all(qs)
+    state = dict(read_count_state(spark, f"{scratch}/ck").collect())
+    assert state == dict(brute.count_by_key(data_dir(SMALL)))
+    seen = sum(p["observedMetrics"]["reddit-post-count"]["records"] for p in qs[0].recentProgress if p.get("observedMetrics"))
+    assert seen == len(brute.distinct(brute.load(data_dir(SMALL), "post_records")))
+
+
+def test_watermark_drops_records_behind_it(spark, scratch):
+    import datetime as dt
+
+    from feedstream.streaming.consumers import start_hourly_counts
+
+    t = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
+    schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
+
+    def rec(o, minutes, key):
+        return ("reddit-posts", 0, o, t + dt.timedelta(minutes=minutes), bytearray(key.encode()), bytearray(b"{}"))
+
+    # Late rows are judged against the watermark of the batch before, which
+    # keeps chained stateful operators consistent: the watermark set after
+    # the first batch (11:30) drops rows from the third batch on.
+    batches = [
+        [rec(0, 0, "a"), rec(1, 30, "a"), rec(2, 150, "b")],
+        [rec(4, 100, "a")],
+        [rec(3, -30, "late")],
+        [rec(5, 300, "c")],
+    ]
+    src = f"{scratch}/posts"
+    os.makedirs(src)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/stage{i}")
+        part = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")][0]
+        os.rename(f"{scratch}/stage{i}/{part}", f"{src}/part-{i}.parquet")
+    q = start_hourly_counts(spark, Topic("reddit-posts", path=src), f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    await_all([q])
+    got = {(r.window_start.hour, r.key): r["count"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {(10, "a"): 2, (11, "a"): 1, (12, "b"): 1}

@@ -11,8 +11,9 @@ from feedstream.operators import records as R
 from feedstream.schemas import COUNTER_KEY
 from feedstream.sources.tables import read_table
 
-# A counter value: ASCII digits, no sign, blanks or leading zero.
-COUNTER_VALUE_PATTERN = r"^(0|[1-9][0-9]*)$"
+# A counter value: ASCII digits, no sign, blanks or leading zero (anchored with \A and \z,
+# because "$" also matches before a final newline).
+COUNTER_VALUE_PATTERN = r"\A(0|[1-9][0-9]*)\z"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:

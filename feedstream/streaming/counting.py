@@ -88,7 +88,11 @@ def publish_counts(changelog: Topic, writer: str):
     """A ``foreachBatch`` function publishing a batch of updated totals."""
 
     def run(updates: DataFrame, batch_id: int) -> None:
+        # Numbering samples the updates before writing them; keep them so the
+        # stateful aggregation runs once per batch.
+        updates = updates.persist()
         changelog.write_batch(changelog_records(updates, batch_id, changelog.partitions), writer, batch_id)
+        updates.unpersist()
 
     return run
 

@@ -70,7 +70,7 @@ def merge_into_table(spark: SparkSession, table_path: str, keep_versions: int =
 
     def run(updates: DataFrame, batch_id: int) -> None:
         earlier = [v for v in table_versions(spark, table_path) if v < batch_id]
-        changed = updates.select("key", "value")
+        changed = updates.select("key", "value").persist()
         upserts = changed.where(F.col("value").isNotNull())
         if earlier:
             previous = read_table_version(spark, table_path, earlier[-1])
@@ -78,6 +78,7 @@ def merge_into_table(spark: SparkSession, table_path: str, keep_versions: int =
         else:
             merged = upserts
         merged.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
+        changed.unpersist()
         written.append(batch_id)
         # Drop versions this run wrote that no reader needs any more.
         jvm, _, fs = _fs(spark, table_path)

@@ -285,3 +285,18 @@ def test_validate_posts_modes(spark):
     assert validate_posts(good, on_error="fail")[0].count() == 4
     with pytest.raises(Exception, match="not a valid post"):
         validate_posts(df, on_error="fail")[0].collect()
+
+
+def test_counter_record_pattern(spark):
+    from feedstream.plans.counter_reports import is_counter_record
+
+    # Values a counter writer could and could not have sent, made up for the test.
+    rows = [("testKey", "1", True), ("testKey", "120", True), ("testKey", "0", True), ("testKey", "012", False),
+            ("testKey", "12\n", False), ("testKey", " 1", False), ("testKey", "-1", False), ("testKey", "", False),
+            ("testKey", None, False), (None, "1", False), ("testkey", "1", False), ("testKey", "١", False)]
+    df = spark.createDataFrame(
+        [(None if k is None else bytearray(k.encode()), None if v is None else bytearray(v.encode()), e) for k, v, e in rows],
+        "key BINARY, value BINARY, expected BOOLEAN",
+    )
+    for r in df.select(is_counter_record().alias("got"), "expected").collect():
+        assert r.got == r.expected

@@ -153,3 +153,24 @@ SELECT poll_id, previous_poll_id, fetched_at,
        epoch_us(fetched_at) - epoch_us(previous_fetched_at) AS gap_us
 FROM p WHERE epoch_us(fetched_at) - epoch_us(previous_fetched_at) > 1800000000
 """
+
+
+def repeated_poll_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls whose body repeats the previous poll's body byte for byte.
+
+    A repeated response re-counts every post in it, so these polls inflate
+    sightings.  Polls are ordered by fetch time, ties by poll id; bodies are
+    compared in full, with a hash and a length only to skip the comparison
+    quickly when they differ.
+    """
+    polls = _polls(spark, tables_dir).select(
+        "poll_id", "fetched_at", "body", F.xxhash64("body").alias("_h"), F.length("body").alias("_len")
+    )
+    prev = previous_in_global_order(polls, ["fetched_at", "poll_id"], ["poll_id", "_h", "_len", "body"])
+    same = (
+        prev.previous_exists
+        & (F.col("_h") == F.col("previous__h"))
+        & (F.col("_len") == F.col("previous__len"))
+        & (F.col("body") == F.col("previous_body"))
+    )
+    return prev.where(same).select("poll_id", "previous_poll_id", "fetched_at")

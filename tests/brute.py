@@ -569,3 +569,8 @@ def normalize(v):
 
 def normalize_rows(rows):
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
+
+
+def r_repeated_poll_bodies(d):
+    ps = sorted(load(d, "listing_polls"), key=lambda p: (p["fetched_at"], p["poll_id"]))
+    return [(b["poll_id"], a["poll_id"], b["fetched_at"]) for a, b in zip(ps, ps[1:]) if a["body"] == b["body"]]

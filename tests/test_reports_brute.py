@@ -21,6 +21,7 @@ CASES = [
     (listing_reports.post_rank_stats, brute.r_post_rank_stats),
     (listing_reports.new_posts_per_poll, brute.r_new_posts_per_poll),
     (listing_reports.poll_gaps, brute.r_poll_gaps),
+    (listing_reports.repeated_poll_bodies, brute.r_repeated_poll_bodies),
     (post_topic_reports.count_by_key, brute.r_count_by_key),
     (post_topic_reports.count_updates, brute.r_count_updates),
     (post_topic_reports.top_subreddits, brute.r_top_subreddits),
@@ -133,3 +134,10 @@ def test_topic_health_matches_brute_force(spark, dataset, plan, expected):
     d = data_dir(dataset)
     got = brute.normalize_rows(tuple(r) for r in getattr(topic_health, plan)(spark, d).collect())
     assert got == brute.normalize_rows(expected(d))
+
+
+def test_repeated_poll_bodies_where_they_occur(spark):
+    d = data_dir("sf0.1")
+    got = brute.normalize_rows(tuple(r) for r in listing_reports.repeated_poll_bodies(spark, d).collect())
+    want = brute.normalize_rows(brute.r_repeated_poll_bodies(d))
+    assert want and got == want

@@ -34,4 +34,4 @@ def write_lines(lines: DataFrame, path: str, mode: str = "append", fmt: str = "j
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read lines written by this module or by a streaming line sink."""
-    return spark.read.schema(LINES).json(path).select("partition", "offset", "line")
+    return spark.read.schema(LINES).option("recursiveFileLookup", "true").json(path).select("partition", "offset", "line")

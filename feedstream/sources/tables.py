@@ -24,14 +24,19 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, recursive: bool = False
+) -> DataFrame:
     """Streaming read of Parquet files at ``path`` with a declared schema.
 
     A folder is watched for new files.  A single file is read through its
     parent folder with a file-name filter, because the file source watches
-    folders only.
+    folders only.  ``recursive`` reads every file below the folder without
+    inferring partition columns from sub-folder names.
     """
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):

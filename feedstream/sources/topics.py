@@ -3,7 +3,8 @@
 A ``Topic`` has one of two transports that share the envelope columns
 (``topic``, ``partition``, ``offset``, ``timestamp``, ``key``, ``value``):
 
-* Parquet: a folder of landed envelope rows.  The writer supplies partition
+* Parquet: a folder of landed envelope rows, read recursively (sub-folders
+  only organise files, they add no columns).  The writer supplies partition
   and offset; rows are appended, so a replayed write lands copies, which every
   reader treats as one record.
 * Kafka: Spark's ``kafka`` source and sink, configured with ``kafka.*``
@@ -52,11 +53,20 @@ class Topic:
         if (self.path is None) == (not self.kafka):
             raise ValueError("a topic needs exactly one transport: a path or kafka options")
 
+    def create(self, spark: SparkSession) -> None:
+        """Make sure the topic's folder exists (Parquet transport), so that a
+        stream can watch it before the first record lands."""
+        if self.path is None:
+            return
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
     # -- reading ---------------------------------------------------------
     def read(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
         """Batch read of the whole topic as envelope rows."""
         if self.path is not None:
-            rows = spark.read.schema(ENVELOPE).parquet(self.path)
+            rows = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(self.path)
             return rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
         reader = (
             spark.read.format("kafka")
@@ -71,7 +81,8 @@ class Topic:
     ) -> DataFrame:
         """Streaming read from the earliest record (Kafka's Spark source defaults to the latest)."""
         if self.path is not None:
-            rows = stream_parquet(spark, self.path, ENVELOPE, max_files_per_trigger)
+            self.create(spark)
+            rows = stream_parquet(spark, self.path, ENVELOPE, max_files_per_trigger, recursive=True)
             return rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
         reader = (
             spark.readStream.format("kafka")

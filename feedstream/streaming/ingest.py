@@ -109,4 +109,5 @@ def start_listing_ingest(
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Read the ingest quarantine: ``poll_id``, ``pos``, ``reason``, ``raw``."""
     schema = "poll_id BIGINT, pos INT, reason STRING, raw STRING"
-    return spark.read.schema(schema).parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)

@@ -216,3 +216,26 @@ def test_watermark_drops_records_behind_it(spark, scratch):
     await_all([q])
     got = {(r.window_start.hour, r.key): r["count"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {(10, "a"): 2, (11, "a"): 1, (12, "b"): 1}
+
+
+def test_continuous_feed_keeps_table_current(spark, scratch):
+    from feedstream.streaming.feed import FeedLayout, drain, start_feed
+
+    src = f"{scratch}/polls"
+    layout = FeedLayout(f"{scratch}/feed")
+    land("listing_polls", src, parts=2, last=1)
+    queries = start_feed(spark, src, layout, trigger={"processingTime": "200 milliseconds"})
+    try:
+        drain(queries)
+        drain(queries)
+        land("listing_polls", src, parts=2, first=1)
+        for _ in range(2):
+            drain(queries)
+        # The post topic may already hold the second landing before its file
+        # listing is picked up: drain once more downstream after it appears.
+        drain(queries)
+    finally:
+        for q in queries:
+            q.stop()
+    got = dict(read_table_version(spark, layout.table).collect())
+    assert got == dict(listing_reports.posts_per_subreddit(spark, data_dir(SMALL)).collect())

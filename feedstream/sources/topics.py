@@ -60,7 +60,9 @@ class Topic:
             return
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            fs.mkdirs(hpath)
 
     # -- reading ---------------------------------------------------------
     def read(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:

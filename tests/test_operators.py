@@ -300,3 +300,16 @@ def test_counter_record_pattern(spark):
     )
     for r in df.select(is_counter_record().alias("got"), "expected").collect():
         assert r.got == r.expected
+
+
+def test_catalog_and_command_line(spark, capsys):
+    from feedstream.__main__ import main
+    from feedstream.plans.catalog import reports
+
+    names = set(reports())
+    assert {"posts_per_subreddit", "count_by_key", "feed_end_to_end", "poll_gaps", "repeated_poll_bodies"} <= names
+    assert main(["list"]) == 0
+    assert "posts_per_subreddit" in capsys.readouterr().out
+    import os
+
+    assert main(["run", "posts_per_subreddit", "--tables", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--show", "3"]) == 0

@@ -54,7 +54,9 @@ def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
             F.array(F.struct(_wrapped(F.col(text)).alias("_wrapped"), _closes_early(F.col(text)).alias("_closes")))
         ),
     )
-    return staged.withColumn(out, _strict(F.col("_wrapped"), F.col("_closes"))).drop("_wrapped", "_closes")
+    # The document is bound the same way, so later expressions read it
+    # instead of cutting it out of the wrapper again.
+    return bind(staged, out, _strict(F.col("_wrapped"), F.col("_closes"))).drop("_wrapped", "_closes")
 
 
 def bind(df: DataFrame, name: str, value: Column) -> DataFrame:

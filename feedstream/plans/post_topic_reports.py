@@ -92,13 +92,20 @@ def distinct_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Title, subreddit and url of every record holding a valid post."""
-    records = _records(spark, tables_dir).select("partition", "offset", "value")
-    return P.decode_posts(records).distinct()
+    """Title, subreddit and url of every record holding a valid post.
+
+    Nearly every record is a post, so copies are dropped before parsing: the
+    raw values are shuffled once and no copy is parsed.
+    """
+    records = R.distinct_records(_records(spark, tables_dir), "value")
+    return P.decode_posts(records)
 
 
 def post_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose value is not a valid post, with reason and decoded raw text."""
+    """Records whose value is not a valid post, with reason and decoded raw text.
+
+    Rejects are few, so they are deduplicated after parsing and only they are shuffled.
+    """
     records = _records(spark, tables_dir).select("partition", "offset", "value")
     return P.post_rejects(records).select("partition", "offset", "reason", "raw").distinct()
 

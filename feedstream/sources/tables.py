@@ -32,11 +32,12 @@ def stream_parquet(
     A folder is watched for new files.  A single file is read through its
     parent folder with a file-name filter, because the file source watches
     folders only.  ``recursive`` reads every file below the folder without
-    inferring partition columns from sub-folder names.
+    inferring partition columns from sub-folder names, and skips files that
+    vanish between listing and reading (a replayed batch replacing its folder).
     """
     reader = spark.readStream.schema(schema)
     if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
+        reader = reader.option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):

@@ -6,7 +6,9 @@ A ``Topic`` has one of two transports that share the envelope columns
 * Parquet: a folder of landed envelope rows, read recursively (sub-folders
   only organise files, they add no columns).  The writer supplies partition
   and offset; rows are appended, so a replayed write lands copies, which every
-  reader treats as one record.
+  reader treats as one record.  A replayed micro-batch replaces its own
+  folder; readers skip files that vanish that way, because the replacement
+  holds the same records.
 * Kafka: Spark's ``kafka`` source and sink, configured with ``kafka.*``
   options.  The broker assigns offsets; the default partitioner places equal
   keys in one partition.
@@ -68,7 +70,8 @@ class Topic:
     def read(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
         """Batch read of the whole topic as envelope rows."""
         if self.path is not None:
-            rows = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(self.path)
+            reader = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true")
+            rows = reader.option("ignoreMissingFiles", "true").parquet(self.path)
             return rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
         reader = (
             spark.read.format("kafka")

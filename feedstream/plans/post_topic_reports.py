@@ -6,6 +6,8 @@ are UTF-8 text with U+FFFD for malformed bytes and are never normalised.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from feedstream.functions.time import hour_start
 from feedstream.operators import posts as P
 from feedstream.operators import records as R
 from feedstream.operators import topics as T
-from feedstream.sources.tables import read_table
+from feedstream.schemas import POST_TOPIC
+from feedstream.sources.tables import read_table, table_path
+from feedstream.sources.topics import Topic
 
 # Committed start position used by the replay report: every partition resumes here.
 REPLAY_START_OFFSET = 5_000_010_000
@@ -59,12 +63,20 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, lg_k: int = 16) -
     return keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("approx_keys"))
 
 
-def topic_replay_from_offsets(spark: SparkSession, tables_dir: str, start_offset: int = REPLAY_START_OFFSET) -> DataFrame:
-    """Counts per key of the records at or after ``start_offset`` in every partition.
+def topic_replay_from_offsets(
+    spark: SparkSession, tables_dir: str, start_offset: int | Mapping[int, int] = REPLAY_START_OFFSET
+) -> DataFrame:
+    """Counts per key of the records at or after the committed start positions.
 
-    The offset filter reaches the Parquet scan, so earlier row groups are skipped.
+    ``start_offset`` is one offset for every partition, or {partition: offset}.
+    A single offset becomes a filter that reaches the Parquet scan, so earlier
+    row groups are skipped.
     """
-    return R.count_by_key(_records(spark, tables_dir).where(F.col("offset") >= F.lit(start_offset)))
+    if isinstance(start_offset, Mapping):
+        records = Topic(POST_TOPIC, path=table_path(tables_dir, "post_records")).read(spark, start_offset)
+    else:
+        records = _records(spark, tables_dir).where(F.col("offset") >= F.lit(start_offset))
+    return R.count_by_key(records)
 
 
 def hourly_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

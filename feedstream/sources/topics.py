@@ -18,6 +18,7 @@ Readers start at the earliest record, so a new job sees the whole topic.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -67,32 +68,54 @@ class Topic:
             fs.mkdirs(hpath)
 
     # -- reading ---------------------------------------------------------
-    def read(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
-        """Batch read of the whole topic as envelope rows."""
+    def _kafka_start(self, starting_offsets) -> str:
+        if isinstance(starting_offsets, Mapping):
+            return json.dumps({self.name: {str(p): int(o) for p, o in starting_offsets.items()}})
+        return starting_offsets
+
+    def _from_positions(self, rows: DataFrame, starting_offsets) -> DataFrame:
+        """Keep records at or after a start offset per partition (Parquet transport).
+
+        Partitions without a start position are read from the earliest record.
+        """
+        if not isinstance(starting_offsets, Mapping):
+            return rows
+        start = F.lit(None).cast("bigint")
+        for p, o in starting_offsets.items():
+            start = F.when(F.col("partition") == F.lit(int(p)), F.lit(int(o))).otherwise(start)
+        return rows.where(start.isNull() | (F.col("offset") >= start))
+
+    def read(self, spark: SparkSession, starting_offsets="earliest") -> DataFrame:
+        """Batch read of the topic as envelope rows, from the earliest record or
+        from ``starting_offsets`` = {partition: offset}."""
         if self.path is not None:
             reader = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true")
             rows = reader.option("ignoreMissingFiles", "true").parquet(self.path)
-            return rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
+            rows = rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
+            return self._from_positions(rows, starting_offsets)
         reader = (
             spark.read.format("kafka")
             .option("subscribe", self.name)
-            .option("startingOffsets", starting_offsets)
+            .option("startingOffsets", self._kafka_start(starting_offsets))
             .options(**self.kafka)
         )
         return reader.load().select(*ENVELOPE_COLUMNS)
 
     def read_stream(
-        self, spark: SparkSession, starting_offsets: str = "earliest", max_files_per_trigger: int | None = None
+        self, spark: SparkSession, starting_offsets="earliest", max_files_per_trigger: int | None = None
     ) -> DataFrame:
-        """Streaming read from the earliest record (Kafka's Spark source defaults to the latest)."""
+        """Streaming read from the earliest record (Kafka's Spark source defaults to
+        the latest) or from ``starting_offsets`` = {partition: offset}; a restart
+        resumes from the checkpoint instead."""
         if self.path is not None:
             self.create(spark)
             rows = stream_parquet(spark, self.path, ENVELOPE, max_files_per_trigger, recursive=True)
-            return rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
+            rows = rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
+            return self._from_positions(rows, starting_offsets)
         reader = (
             spark.readStream.format("kafka")
             .option("subscribe", self.name)
-            .option("startingOffsets", starting_offsets)
+            .option("startingOffsets", self._kafka_start(starting_offsets))
             .options(**self.kafka)
         )
         return reader.load().select(*ENVELOPE_COLUMNS)

@@ -313,3 +313,24 @@ def test_catalog_and_command_line(spark, capsys):
     import os
 
     assert main(["run", "posts_per_subreddit", "--tables", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--show", "3"]) == 0
+
+
+def test_topic_reads_from_start_positions(spark):
+    import os
+
+    from feedstream.sources.topics import Topic
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "post_records.parquet")
+    topic = Topic("reddit-posts", path=path)
+    all_rows = brute.load(os.path.dirname(path), "post_records")
+    starts = {0: 5_000_010_000, 3: 5_000_020_000}
+    got = topic.read(spark, starting_offsets=starts).count()
+    assert got == sum(1 for r in all_rows if r["offset"] >= starts.get(r["partition"], 0))
+    assert Topic("t", kafka={"kafka.bootstrap.servers": "b:9092"})._kafka_start({1: 5}) == '{"t": {"1": 5}}'
+
+
+def test_wrongly_sized_changelog_value_fails_the_report(spark):
+    rows = [("t", 0, 0, T0, bytearray(b"k"), bytearray(b"\x00" * 7))]
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY")
+    with pytest.raises(Exception, match="not 8 bytes"):
+        C.distinct_changes(C.decode_changelog(df)).collect()

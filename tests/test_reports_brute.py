@@ -141,3 +141,13 @@ def test_repeated_poll_bodies_where_they_occur(spark):
     got = brute.normalize_rows(tuple(r) for r in listing_reports.repeated_poll_bodies(spark, d).collect())
     want = brute.normalize_rows(brute.r_repeated_poll_bodies(d))
     assert want and got == want
+
+
+def test_replay_from_per_partition_positions(spark):
+    from collections import Counter
+
+    d = data_dir("sf0.01")
+    starts = {p: 5_000_010_000 + 1000 * p for p in range(6)}
+    got = dict(post_topic_reports.topic_replay_from_offsets(spark, d, starts).collect())
+    want = Counter(brute.dec(r["key"]) for r in brute.counted(d) if r["offset"] >= starts[r["partition"]])
+    assert got == dict(want)

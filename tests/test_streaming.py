@@ -239,3 +239,30 @@ def test_continuous_feed_keeps_table_current(spark, scratch):
             q.stop()
     got = dict(read_table_version(spark, layout.table).collect())
     assert got == dict(listing_reports.posts_per_subreddit(spark, data_dir(SMALL)).collect())
+
+
+class FailingOnceTopic(Topic):
+    """A topic whose second batch write fails after landing half of it, once (a simulated crash)."""
+
+    failures = {"left": 1}
+
+    def write_batch(self, records, writer, batch_id):
+        if batch_id == 1 and self.failures["left"]:
+            self.failures["left"] -= 1
+            super().write_batch(records.limit(3), writer, batch_id)
+            raise RuntimeError("simulated crash while publishing")
+        super().write_batch(records, writer, batch_id)
+
+
+def test_count_job_recovers_from_a_crash_mid_batch(spark, scratch):
+    src = f"{scratch}/posts"
+    land("post_records", src, parts=3)
+    posts = Topic("reddit-posts", path=src)
+    path = f"{scratch}/counts"
+    flaky = FailingOnceTopic("processed-reddit-posts", path=path, partitions=3)
+    with pytest.raises(Exception, match="simulated crash"):
+        await_all(start_post_count(spark, posts, flaky, None, f"{scratch}/ck", max_files_per_trigger=1))
+    changelog = Topic("processed-reddit-posts", path=path, partitions=3)
+    await_all(start_post_count(spark, posts, changelog, None, f"{scratch}/ck", max_files_per_trigger=1))
+    latest = dict(C.latest_values(C.decode_changelog(changelog.read(spark))).collect())
+    assert latest == dict(brute.count_by_key(data_dir(SMALL)))

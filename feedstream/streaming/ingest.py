@@ -59,8 +59,10 @@ def ingest_frames(polls: DataFrame, strict: bool = False, parsed: DataFrame | No
                 F.format_string("child %d of listing %d is not a post", F.col("pos"), F.col("poll_id")),
             ).isNull()
         )
-    guard = F.when(F.col("pos") < F.lit(1 << POS_BITS), F.col("pos")).otherwise(
-        F.raise_error(F.lit("listing holds more than 2^20 children")).cast("int")
+    # Positions must fit the offset layout: pos below 2^20, poll_id below 2^43.
+    fits = (F.col("pos") < F.lit(1 << POS_BITS)) & (F.col("poll_id") < F.lit(1 << (63 - POS_BITS)))
+    guard = F.when(fits, F.col("pos")).otherwise(
+        F.raise_error(F.lit("poll id or child position does not fit a post record offset")).cast("int")
     )
     posts = L.project_posts(children.withColumn("pos", guard), keep=("poll_id", "pos", "fetched_at"))
     records = posts.select(

@@ -64,3 +64,12 @@ def test_kafka_transport_uses_the_kafka_source(spark):
         topic.read(spark).collect()
     with pytest.raises(ValueError):
         Topic("reddit-posts")
+
+
+def test_ingest_does_not_shuffle(spark):
+    from feedstream.sources.tables import read_table
+    from feedstream.streaming.ingest import ingest_frames
+
+    records, rejects = ingest_frames(read_table(spark, data_dir("sf0.001"), "listing_polls"))
+    assert exchanges(final_plan(records)) == 0
+    assert exchanges(final_plan(rejects)) == 0

@@ -266,3 +266,34 @@ def test_count_job_recovers_from_a_crash_mid_batch(spark, scratch):
     await_all(start_post_count(spark, posts, changelog, None, f"{scratch}/ck", max_files_per_trigger=1))
     latest = dict(C.latest_values(C.decode_changelog(changelog.read(spark))).collect())
     assert latest == dict(brute.count_by_key(data_dir(SMALL)))
+
+
+@pytest.mark.parametrize("table", ["count_changelog", "counter_records", "post_records"])
+def test_line_consumers_resume_and_equal_batch(spark, scratch, table):
+    from feedstream.plans import changelog_reports, counter_reports
+    from feedstream.streaming.consumers import start_change_feed, start_post_cards, start_record_tail
+
+    src = f"{scratch}/topic"
+    names = {"count_changelog": "processed-reddit-posts", "counter_records": "topic-test", "post_records": "reddit-posts"}
+    topic = Topic(names[table], path=src)
+
+    def run():
+        if table == "count_changelog":
+            return start_change_feed(spark, topic, f"{scratch}/lines", f"{scratch}/ck")
+        if table == "counter_records":
+            return start_record_tail(spark, topic, f"{scratch}/lines", f"{scratch}/ck")
+        return start_post_cards(spark, topic, f"{scratch}/lines", f"{scratch}/q", f"{scratch}/ck")
+
+    land(table, src, parts=4, last=2)
+    await_all([run()])
+    land(table, src, parts=4, first=2, repeat_last=True)
+    await_all([run()])
+    got = brute.normalize_rows(tuple(r) for r in read_lines(spark, f"{scratch}/lines").collect())
+    d = data_dir(SMALL)
+    if table == "count_changelog":
+        want = changelog_reports.count_change_lines(spark, d)
+    elif table == "counter_records":
+        want = counter_reports.counter_lines(spark, d)
+    else:
+        want = jobs.post_card_consumer(spark, d)
+    assert got == brute.normalize_rows(tuple(r) for r in want.collect())

@@ -20,6 +20,10 @@ def build_session(app_name: str = "feedstream", master: str | None = None, **con
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        # Commit state as a changelog instead of uploading files each batch, and
+        # skip the read-before-write that only keeps a row count up to date.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     for k, v in {**defaults, **conf}.items():
         builder = builder.config(k, v)

@@ -58,8 +58,12 @@ def read_count_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """Drop landed copies: one row per (topic, partition, offset)."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    """Drop landed copies: one row per (partition, offset) of a single topic.
+
+    The deduplication state holds one small key per record seen, so its key
+    leaves out the topic name, which is the same for every record of a stream.
+    """
+    return records.dropDuplicates(["partition", "offset"])
 
 
 def running_counts(records: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from feedstream.streaming.consumers import (
     start_post_cards,
     start_record_tail,
 )
-from feedstream.streaming.counting import changelog_records, start_count_updates, start_post_count
+from feedstream.streaming.counting import changelog_records, read_count_updates, start_count_updates, start_post_count
 from feedstream.streaming.ingest import POS_BITS, ingest_frames, read_quarantine, start_listing_ingest
 from feedstream.streaming.tables import read_table_version, start_count_table
 
@@ -37,13 +37,14 @@ def landed_topic(tables_dir: str, table: str, name: str) -> Topic:
 
 
 def post_records_with_position(topic: DataFrame) -> DataFrame:
-    """Post records written by the ingest, with ``poll_id`` and ``pos`` recovered from the offset."""
+    """Post records written by the ingest, each once, with ``poll_id`` and
+    ``pos`` recovered from the offset."""
     return topic.select(
         F.shiftright("offset", POS_BITS).alias("poll_id"),
         (F.col("offset").bitwiseAND(F.lit((1 << POS_BITS) - 1))).cast("int").alias("pos"),
         utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
-    )
+    ).distinct()
 
 
 def listing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +112,7 @@ def stream_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, landed_topic(tables_dir, "post_records", POST_TOPIC), f"{root}/updates", f"{root}/checkpoint"
     )
     await_all([q])
-    rows = spark.read.schema("batch_id BIGINT, key STRING, count BIGINT").parquet(f"{root}/updates")
-    return rows.select("batch_id", "key", "count")
+    return read_count_updates(spark, f"{root}/updates")
 
 
 def count_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

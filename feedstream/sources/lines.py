@@ -33,5 +33,10 @@ def write_lines(lines: DataFrame, path: str, mode: str = "append", fmt: str = "j
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read lines written by this module or by a streaming line sink."""
-    return spark.read.schema(LINES).option("recursiveFileLookup", "true").json(path).select("partition", "offset", "line")
+    """Read lines written by this module or by a streaming line sink.
+
+    A line folder may hold exact repeats from a replayed micro-batch; each
+    (partition, offset, line) is returned once.
+    """
+    rows = spark.read.schema(LINES).option("recursiveFileLookup", "true").json(path)
+    return rows.select("partition", "offset", "line").distinct()

@@ -6,9 +6,7 @@ A ``Topic`` has one of two transports that share the envelope columns
 * Parquet: a folder of landed envelope rows, read recursively (sub-folders
   only organise files, they add no columns).  The writer supplies partition
   and offset; rows are appended, so a replayed write lands copies, which every
-  reader treats as one record.  A replayed micro-batch replaces its own
-  folder; readers skip files that vanish that way, because the replacement
-  holds the same records.
+  reader treats as one record.
 * Kafka: Spark's ``kafka`` source and sink, configured with ``kafka.*``
   options.  The broker assigns offsets; the default partitioner places equal
   keys in one partition.
@@ -89,8 +87,7 @@ class Topic:
         """Batch read of the topic as envelope rows, from the earliest record or
         from ``starting_offsets`` = {partition: offset}."""
         if self.path is not None:
-            reader = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true")
-            rows = reader.option("ignoreMissingFiles", "true").parquet(self.path)
+            rows = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(self.path)
             rows = rows.where(F.col("topic") == self.name).select(*ENVELOPE_COLUMNS)
             return self._from_positions(rows, starting_offsets)
         reader = (
@@ -163,9 +160,9 @@ class Topic:
     def write_batch(self, records: DataFrame, writer: str, batch_id: int) -> None:
         """Append one micro-batch of ``records`` from ``writer``.
 
-        On Parquet the batch lands in its own folder and a replay of the same
-        batch replaces it.  Kafka appends again on replay (at least once);
-        readers count each (partition, offset) once either way.
+        On Parquet each attempt lands in a folder of its own; a replay lands
+        the same records again, as Kafka does on a retried send.  Readers
+        count each (partition, offset) once either way.
         """
         if self.path is None:
             self.write(records)

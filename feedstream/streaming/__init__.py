@@ -2,9 +2,9 @@
 
 Each ``start_*`` function starts one or more named streaming queries whose
 state and positions live under a checkpoint folder, so a stopped job resumes
-where it left off.  Outputs that several queries or batches share are written
-per micro-batch into their own sub-folder, overwritten on replay, which makes
-a replayed batch land the same rows again instead of adding new ones.
+where it left off.  Outputs written from ``foreachBatch`` go, per attempt at
+a micro-batch, into a new sub-folder; nothing is overwritten.  A replayed batch
+lands the same rows again, and readers count each record once.
 """
 
 from feedstream.streaming.runner import await_all, trigger_options

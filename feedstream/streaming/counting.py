@@ -27,7 +27,7 @@ from feedstream.functions.codec import int64_to_bytes, utf8_bytes, utf8_text
 from feedstream.functions.render import trace_line
 from feedstream.operators.ordered import number_rows
 from feedstream.sources.topics import Topic, key_partition
-from feedstream.streaming.runner import start
+from feedstream.streaming.runner import start, write_batch
 
 COUNT_STATE_NAME = "reddit-post-count"
 
@@ -139,12 +139,21 @@ def start_count_updates(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Start a query that records each batch's updated totals as ``batch_id``, ``key``, ``count``."""
+    """Start a query that records each batch's updated totals as ``batch_id``, ``key``, ``count``.
+
+    Read the output with ``read_count_updates``.
+    """
 
     def run(updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "key", "count")
-        rows.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        write_batch(rows, output_path, name, batch_id)
 
     source = dedupe_records(post_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
     writer = running_counts(source).writeStream.outputMode("update").foreachBatch(run)
     return start(writer, name, checkpoint, {"availableNow": True} if trigger is None else trigger)
+
+
+def read_count_updates(spark: SparkSession, output_path: str) -> DataFrame:
+    """Updated totals recorded by ``start_count_updates``, each once."""
+    reader = spark.read.schema("batch_id BIGINT, key STRING, count BIGINT").option("recursiveFileLookup", "true")
+    return reader.parquet(output_path).select("batch_id", "key", "count").distinct()

@@ -109,7 +109,8 @@ def start_listing_ingest(
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Read the ingest quarantine: ``poll_id``, ``pos``, ``reason``, ``raw``."""
+    """Read the ingest quarantine: ``poll_id``, ``pos``, ``reason``, ``raw``,
+    each rejected item once (a replayed batch lands exact repeats)."""
     schema = "poll_id BIGINT, pos INT, reason STRING, raw STRING"
     reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    return reader.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    return reader.parquet(quarantine_path).select(*QUARANTINE_COLUMNS).distinct()

@@ -1,7 +1,13 @@
-"""Starting and waiting for streaming queries; per-batch folder writes."""
+"""Starting and waiting for streaming queries; per-batch folder writes.
+
+Micro-batch outputs are appended, never overwritten: every attempt at a batch
+writes a new folder.  Replays therefore land exact repeats, which the readers
+of topics, quarantines and line folders drop.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -33,10 +39,14 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 def batch_folder(root: str, writer: str, batch_id: int) -> str:
-    """Sub-folder of ``root`` that holds what ``writer`` wrote in micro-batch ``batch_id``."""
-    return f"{root.rstrip('/')}/landing={writer}-{batch_id:010d}"
+    """A new sub-folder of ``root`` for one attempt of ``writer`` at micro-batch ``batch_id``."""
+    return f"{root.rstrip('/')}/landing={writer}-{batch_id:010d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_batch(df: DataFrame, root: str, writer: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, writer, batch_id))
+    """Write one micro-batch's rows to a folder of their own.
+
+    Nothing is replaced: a replayed batch lands the same rows again in a new
+    folder, and readers count each record once.
+    """
+    df.write.mode("errorifexists").format(fmt).save(batch_folder(root, writer, batch_id))

@@ -7,15 +7,18 @@ changed keys to a merge:
     new table = previous table without the changed keys
                 + changed keys whose latest value is not a delete
 
-Each merge writes a complete new version, ``<table>/version=<batch_id>``, and
-readers take the newest finished version, so a reader never sees a half-merged
-table.  A replayed batch rebuilds its version from the version before it, and
-a re-applied changelog leaves the latest changes, hence the table, unchanged.
+Each merge writes a complete new version, ``<table>/version=<batch_id>-<attempt>``,
+and readers take the newest finished version, so a reader never sees a
+half-merged table.  A replayed batch rebuilds its version from the version
+before it into a new folder, and a re-applied changelog leaves the latest
+changes, hence the table, unchanged.
 The table folder belongs to its checkpoint: a new checkpoint needs a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +36,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def table_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Finished versions of a stored table, ascending."""
+def table_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """Finished versions of a stored table as (batch id, folder), ascending.
+
+    A replayed batch may leave two finished folders for one batch id; both
+    hold the same rows.
+    """
     jvm, root, fs = _fs(spark, table_path)
     if not fs.exists(root):
         return []
@@ -43,18 +50,19 @@ def table_versions(spark: SparkSession, table_path: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
+                batch = int(name.split("=", 1)[1].split("-", 1)[0])
+                out.append((batch, f"{table_path.rstrip('/')}/{name}"))
     return sorted(out)
 
 
 def read_table_version(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
-    """The stored table at ``version`` (default: the newest finished one)."""
+    """The stored table as of batch ``version`` (default: the newest finished one)."""
     versions = table_versions(spark, table_path)
-    if version is None:
-        if not versions:
-            return spark.createDataFrame([], TABLE_SCHEMA)
-        version = versions[-1]
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_path}/version={version}")
+    if version is not None:
+        versions = [v for v in versions if v[0] <= version]
+    if not versions:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(versions[-1][1])
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -65,26 +73,29 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def merge_into_table(spark: SparkSession, table_path: str, keep_versions: int = 2):
-    """A ``foreachBatch`` function merging each batch of latest changes into the table."""
-    written: list[int] = []
+    """A ``foreachBatch`` function merging each batch of latest changes into the table.
+
+    Every attempt writes a new version folder; folders this run wrote and no
+    longer needs are removed, nothing else is.
+    """
+    written: list[str] = []
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in table_versions(spark, table_path) if v < batch_id]
+        earlier = [v for v in table_versions(spark, table_path) if v[0] < batch_id]
         changed = updates.select("key", "value").persist()
         upserts = changed.where(F.col("value").isNotNull())
         if earlier:
-            previous = read_table_version(spark, table_path, earlier[-1])
+            previous = spark.read.schema(TABLE_SCHEMA).parquet(earlier[-1][1])
             merged = previous.join(changed.select("key"), "key", "left_anti").unionByName(upserts)
         else:
             merged = upserts
-        merged.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
+        folder = f"{table_path.rstrip('/')}/version={batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").parquet(folder)
         changed.unpersist()
-        written.append(batch_id)
-        # Drop versions this run wrote that no reader needs any more.
+        written.append(folder)
         jvm, _, fs = _fs(spark, table_path)
         while len(written) > keep_versions:
-            old = written.pop(0)
-            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{table_path}/version={old}"), True)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(written.pop(0)), True)
 
     return run
 

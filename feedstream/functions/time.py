@@ -19,9 +19,3 @@ def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour [start, start + 1 hour) holding a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(_US_PER_HOUR)) * F.lit(_US_PER_HOUR))
-
-
-def day_number(ts: Column | str) -> Column:
-    """Whole UTC days since 1970-01-01, as a bucket number."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(_US_PER_DAY))

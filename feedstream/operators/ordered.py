@@ -2,9 +2,9 @@
 
 A plain window partitioned by key sends every record of a key to one task.
 One key may hold a third of a topic, so the functions here split each group
-into buckets that are contiguous in the order (offset ranges, or days), work
-inside each bucket, and carry what a bucket needs from the buckets before it
-through a small per-bucket table:
+into buckets that are contiguous in the order (offset ranges), work inside
+each bucket, and carry what a bucket needs from the buckets before it through
+a small per-bucket table:
 
 * running count:   row number in the bucket + records in earlier buckets
 * running maximum: maximum earlier in the bucket, or in earlier buckets
@@ -12,7 +12,9 @@ through a small per-bucket table:
   nearest earlier bucket
 
 The per-bucket table has one row per (group, bucket), so its size grows with
-the key space and the order range, not with the records.
+the key space and the order range, not with the records.  An order without a
+group key (all polls by fetch time, all updates of a batch by key) is cut into
+ranges by sampling instead, and the carried table has one row per range.
 """
 
 from __future__ import annotations

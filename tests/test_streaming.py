@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstream.operators import changelog as C
-from feedstream.operators import listings as L
 from feedstream.operators import records as R
 from feedstream.plans import jobs, listing_reports, post_topic_reports
 from feedstream.sources.lines import read_lines
@@ -169,7 +168,6 @@ def test_jobs_write_what_reports_compute(spark):
     assert compacted == brute.normalize_rows(brute.r_compact_changelog(d))
     hourly = jobs.hourly_key_counts_watermarked(spark, d)
     assert hourly.where(F.col("count") <= 0).count() == 0
-    assert L.OK == "ok"
 
 
 def test_count_state_and_tap_metrics(spark, scratch):

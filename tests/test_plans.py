@@ -73,3 +73,11 @@ def test_ingest_does_not_shuffle(spark):
     records, rejects = ingest_frames(read_table(spark, data_dir("sf0.001"), "listing_polls"))
     assert exchanges(final_plan(records)) == 0
     assert exchanges(final_plan(rejects)) == 0
+
+
+def test_cutoff_reaches_the_scan_and_only_needed_columns_are_read(spark):
+    plan = final_plan(changelog_reports.counts_as_of(spark, data_dir("sf0.001")))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(timestamp,", plan)
+    plan = final_plan(post_topic_reports.count_by_key(spark, data_dir("sf0.001")))
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert "timestamp" not in read and "topic" not in read

@@ -93,7 +93,7 @@ def ingest_batch(post_topic: Topic, quarantine_path: str, writer: str, strict: b
 
 def start_listing_ingest(
     spark: SparkSession,
-    listings_path: str,
+    listings_path: str | None,
     post_topic: Topic,
     quarantine_path: str,
     checkpoint: str,
@@ -101,9 +101,17 @@ def start_listing_ingest(
     strict: bool = False,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    polls: DataFrame | None = None,
 ):
-    """Start the ingest of landed polls (Parquet rows ``poll_id, fetched_at, body``)."""
-    polls = stream_parquet(spark, listings_path, LISTING_POLLS, max_files_per_trigger)
+    """Start the ingest of landed polls.
+
+    The polls are Parquet rows ``poll_id, fetched_at, body`` under
+    ``listings_path``, or any streaming frame of those columns given as
+    ``polls`` (for example ``read_listing_files_stream`` over ``<poll_id>.json``
+    files).
+    """
+    if polls is None:
+        polls = stream_parquet(spark, listings_path, LISTING_POLLS, max_files_per_trigger)
     writer = polls.writeStream.foreachBatch(ingest_batch(post_topic, quarantine_path, name, strict))
     return start(writer, name, checkpoint, {"availableNow": True} if trigger is None else trigger)
 

@@ -295,3 +295,19 @@ def test_line_consumers_resume_and_equal_batch(spark, scratch, table):
     else:
         want = jobs.post_card_consumer(spark, d)
     assert got == brute.normalize_rows(tuple(r) for r in want.collect())
+
+
+def test_ingest_from_landed_json_files(spark, scratch):
+    from feedstream.sources.listing_files import read_listing_files_stream
+
+    src = f"{scratch}/landed"
+    os.makedirs(src)
+    polls = brute.load(data_dir(SMALL), "listing_polls")
+    for p in polls:
+        with open(f"{src}/{p['poll_id']}.json", "w", encoding="utf-8") as fh:
+            fh.write(p["body"])
+    topic = Topic("reddit-posts", path=f"{scratch}/topic")
+    stream = read_listing_files_stream(spark, src, max_files_per_trigger=3)
+    await_all([start_listing_ingest(spark, None, topic, f"{scratch}/q", f"{scratch}/ck", polls=stream)])
+    got = [(r.poll_id, r.pos, r.key, json.loads(r.value)) for r in jobs.post_records_with_position(topic.read(spark)).collect()]
+    assert brute.normalize_rows(got) == brute.normalize_rows(brute.r_listing_ingest(data_dir(SMALL)))

@@ -3,7 +3,8 @@ and windowed counts.
 
 Every job reads its topic from the earliest record under a named checkpoint,
 so a restart resumes at the consumer's committed position.  Landed copies of
-a record are dropped by (topic, partition, offset).
+a record are dropped by (partition, offset); a Kafka source delivers each
+offset once, so ``dedupe=False`` saves that state there.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from feedstream.streaming.runner import start, write_batch
 HOUR = "1 hour"
 
 
+def _maybe_dedupe(records: DataFrame, dedupe: bool) -> DataFrame:
+    return dedupe_records(records) if dedupe else records
+
+
 def _trigger(trigger):
     return {"availableNow": True} if trigger is None else trigger
 
@@ -40,6 +45,7 @@ def start_post_cards(
     checkpoint: str,
     group: str = "reddit-consumer-group",
     trigger: dict | None = None,
+    dedupe: bool = True,
 ):
     """Render every valid post as a five-line card; quarantine the other records.
 
@@ -47,7 +53,7 @@ def start_post_cards(
     ``reason``, ``raw``) to ``quarantine_path``.  ``group`` names the consumer
     position kept in ``checkpoint``.
     """
-    records = dedupe_records(post_topic.read_stream(spark)).select("partition", "offset", "value")
+    records = _maybe_dedupe(post_topic.read_stream(spark), dedupe).select("partition", "offset", "value")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         classified = classify_values(batch).persist()
@@ -70,12 +76,13 @@ def start_change_feed(
     label: str = COUNT_TABLE_LABEL,
     name: str = "reddit-post-count-consumer",
     trigger: dict | None = None,
+    dedupe: bool = True,
 ):
     """Render every change of the count table as one labelled line.
 
     Values are decoded from 8 bytes; any other length fails the query.
     """
-    changes = decode_changelog(dedupe_records(changelog.read_stream(spark)))
+    changes = decode_changelog(_maybe_dedupe(changelog.read_stream(spark), dedupe))
     lines = changes.select("partition", "offset", change_line(label, F.col("key"), F.col("value")).alias("line"))
     return _line_query(lines, lines_path, name, checkpoint, trigger)
 
@@ -87,9 +94,10 @@ def start_record_tail(
     checkpoint: str,
     name: str = "group1",
     trigger: dict | None = None,
+    dedupe: bool = True,
 ):
     """Render every record of a topic as one metadata line."""
-    records = dedupe_records(topic.read_stream(spark))
+    records = _maybe_dedupe(topic.read_stream(spark), dedupe)
     lines = records.select(
         "partition",
         "offset",

@@ -86,10 +86,15 @@ def regressions(changes: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -
     Deletes, and the record right after a delete, are never regressions.
     Columns: ``partition``, ``offset``, ``key``, ``previous_value``, ``value``.
     """
-    rows = distinct_changes(changes)
-    prev = with_previous(
-        rows, ["key"], ["offset", "partition"], offset_bucket("offset", bucket_width), ["value"]
+    # One shuffle places each (key, offset bucket) in one task; the
+    # deduplication and the look-back both run inside it.
+    rows = (
+        changes.select("partition", "offset", "key", "value")
+        .withColumn("_b", offset_bucket("offset", bucket_width))
+        .repartition("key", "_b")
+        .distinct()
     )
+    prev = with_previous(rows, ["key"], ["offset", "partition"], F.col("_b"), ["value"])
     return prev.where(F.col("value") < F.col("previous_value")).select(
         "partition", "offset", "key", "previous_value", "value"
     )

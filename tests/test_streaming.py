@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -185,8 +186,6 @@ def test_count_state_and_tap_metrics(spark, scratch):
 
 
 def test_watermark_drops_records_behind_it(spark, scratch):
-    import datetime as dt
-
     from feedstream.streaming.consumers import start_hourly_counts
 
     t = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
@@ -311,3 +310,28 @@ def test_ingest_from_landed_json_files(spark, scratch):
     await_all([start_listing_ingest(spark, None, topic, f"{scratch}/q", f"{scratch}/ck", polls=stream)])
     got = [(r.poll_id, r.pos, r.key, json.loads(r.value)) for r in jobs.post_records_with_position(topic.read(spark)).collect()]
     assert brute.normalize_rows(got) == brute.normalize_rows(brute.r_listing_ingest(data_dir(SMALL)))
+
+
+def test_update_mode_emits_each_batch_changed_totals(spark, scratch):
+    from feedstream.streaming.counting import read_count_updates
+
+    schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
+    t = brute.UTC
+
+    def rec(o, k, v):
+        return ("reddit-posts", 0, o, dt.datetime(2026, 3, 2, tzinfo=t),
+                None if k is None else bytearray(k.encode()), None if v is None else bytearray(v.encode()))
+
+    # Batch 0 holds a record with broken JSON (still counted) and one without a key.
+    batches = [[rec(0, "a", "{}"), rec(1, "b", "{}"), rec(2, "a", "not json"), rec(3, None, "{}")],
+               [rec(4, "a", None), rec(5, "b", "{}"), rec(6, "c", "{}")]]
+    src = f"{scratch}/posts"
+    os.makedirs(src)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/stage{i}")
+        part = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")][0]
+        os.rename(f"{scratch}/stage{i}/{part}", f"{src}/part-{i}.parquet")
+    q = start_count_updates(spark, Topic("reddit-posts", path=src), f"{scratch}/u", f"{scratch}/ck", max_files_per_trigger=1)
+    await_all([q])
+    got = sorted((r.batch_id, r.key, r["count"]) for r in read_count_updates(spark, f"{scratch}/u").collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1)]

@@ -335,3 +335,30 @@ def test_update_mode_emits_each_batch_changed_totals(spark, scratch):
     await_all([q])
     got = sorted((r.batch_id, r.key, r["count"]) for r in read_count_updates(spark, f"{scratch}/u").collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1)]
+
+
+def test_strict_streaming_ingest_stops_on_bad_listing_and_passes_clean_ones(spark, scratch):
+    import pyarrow as pa
+
+    def clean(poll):
+        status, children = brute.parse_poll(poll["body"])
+        return status == "ok" and all(brute.is_post_child(c) for c in children)
+
+    polls = brute.load(data_dir(SMALL), "listing_polls")
+    good = [p for p in polls if clean(p)]
+    bad = [p for p in polls if not clean(p)]
+    assert good and bad
+
+    def land_rows(rows, folder):
+        os.makedirs(folder)
+        pq.write_table(pa.Table.from_pylist(rows), f"{folder}/part-0.parquet")
+
+    land_rows(good, f"{scratch}/good")
+    topic = Topic("reddit-posts", path=f"{scratch}/topic")
+    await_all([start_listing_ingest(spark, f"{scratch}/good", topic, f"{scratch}/q1", f"{scratch}/ck1", strict=True)])
+    assert topic.read(spark).count() == sum(len(brute.parse_poll(p["body"])[1]) for p in good)
+
+    land_rows(good + bad, f"{scratch}/mixed")
+    with pytest.raises(Exception, match="(listing|child) .* (is|not a post)"):
+        other = Topic("reddit-posts", path=f"{scratch}/t2")
+        await_all([start_listing_ingest(spark, f"{scratch}/mixed", other, f"{scratch}/q2", f"{scratch}/ck2", strict=True)])

@@ -11,24 +11,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstream.llm.bit_filter import bitmaps, cell, filter_bits, tested
 from feedstream.llm.tables import saved
 
 #: Characters that don't count when texts are compared.
 IGNORED = " \t\n\x0b\x0c\r"
-BITS_PER_ROW = 16
-#: The filter is broadcast, so its size is bounded: 2^28 bits are 32 MB.  Past
-#: about 10^8 rows it lets more unique rows into the shuffle; the result stays exact.
-MAX_BITS = 1 << 28
-BUCKET_BITS = 1 << 15
-
-
-def _bit(bitmap: Column, position: Column) -> Column:
-    """Whether a bit is set in a bitmap made by ``bitmap_construct_agg``."""
-    byte = F.conv(F.hex(F.substring(bitmap, F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.call_function("getbit", byte, (position % 8).cast("int")) == 1
 
 
 def exact_copies(docs: DataFrame) -> DataFrame:
@@ -52,39 +42,24 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         ),
         "digests",
     )
-    bits = BUCKET_BITS
-    while bits < min(MAX_BITS, BITS_PER_ROW * digests.count()):
-        bits *= 2
-
-    cells = digests.withColumn("cell", F.pmod(F.xxhash64("digest"), F.lit(bits)))
-    seen_again = (
-        cells.groupBy("cell")
-        .count()
-        .where("count > 1")
-        .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap"))
-    )
-    tested = (
-        cells.withColumn("bucket", F.bitmap_bucket_number("cell"))
-        .join(F.broadcast(seen_again), "bucket", "left")
-        .withColumn("maybe", F.coalesce(_bit(F.col("bitmap"), F.bitmap_bit_position("cell")), F.lit(False)))
-        .select("doc_id", "length", "digest", "row", "maybe")
-    )
+    bits = filter_bits(digests.count())
+    seen_again = digests.groupBy(cell(F.col("digest"), bits).alias("cell")).count().where("count > 1")
+    rows = tested(digests, F.col("digest"), bitmaps(seen_again), bits)
 
     best = F.min(F.struct((-F.col("length")).alias("length"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     groups = saved(
-        tested.where("maybe")
+        rows.where("maybe")
         .groupBy("digest")
         .agg(best.alias("best"), F.count("*").alias("group_size"))
         .select("digest", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row")),
         "copy-groups",
     )
     copies = (
-        tested.where("maybe")
+        rows.where("maybe")
         .join(groups, "digest")
         .select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest")
     )
-    unique = tested.where("NOT maybe").select(
+    unique = rows.where("NOT maybe").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
     )
     return unique.unionByName(copies)

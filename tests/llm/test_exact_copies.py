@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
-from feedstream.llm import exact_copies as module
+from feedstream.llm import bit_filter
 from feedstream.llm.exact_copies import exact_copies
 from tests.llm.rows import documents, given_documents
 
@@ -42,7 +42,7 @@ def test_given_documents(spark):
 
 
 def test_a_full_filter_only_costs_time(spark, monkeypatch):
-    monkeypatch.setattr(module, "BITS_PER_ROW", 0)
-    monkeypatch.setattr(module, "BUCKET_BITS", 64)
+    monkeypatch.setattr(bit_filter, "MAX_BITS", 64)
+    monkeypatch.setattr(bit_filter, "BUCKET_BITS", 64)
     texts = [f"t{i % 700}" for i in range(1000)]
     assert result(exact_copies(documents(spark, texts))) == brute(list(enumerate(texts)))

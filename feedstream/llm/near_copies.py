@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstream.llm.bit_filter import parted
 from feedstream.llm.components import components
 from feedstream.llm.tables import numbered, saved
 from feedstream.llm.tokens import hash_tokens, mix, texts_at_a_time
@@ -143,8 +144,10 @@ def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     )
     crowded = saved(bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
     members = saved(bands.join(crowded, "bucket"), "bucket-members")
+    involved = saved(members.select(F.col("node").alias("row")).distinct(), "involved")
     sets = saved(
-        table.join(members.select(F.col("node").alias("row")).distinct(), "row", "left_semi")
+        parted(table, "row", involved)[0]
+        .join(involved.hint("merge"), "row", "left_semi")
         .select("row", "doc.text")
         .mapInArrow(_full_sets(shingle), "node long, shingles array<long>"),
         "full-sets",
@@ -213,4 +216,6 @@ def without_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     """``docs`` with one row of each group of near copies; columns stay as they are."""
     table = numbered(docs)
     found = near_copies(table, shingle, percent)
-    return table.join(found.where("stays").select("row"), "row", "left_semi").select("doc.*")
+    gone = saved(found.where("NOT stays").select("row"), "near-copies")
+    suspects, clean = parted(table, "row", gone)
+    return clean.unionByName(suspects.join(gone.hint("merge"), "row", "left_anti")).select("doc.*")

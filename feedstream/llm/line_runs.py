@@ -17,29 +17,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedstream.llm.bit_filter import parted
 from feedstream.llm.tables import numbered, saved
 
 MIN_WORDS = 10
 
 
-def _ranked(suffixes: DataFrame, by: list[str], name: str) -> DataFrame:
+def _ranked(suffixes: DataFrame, by: list[str], keep: list[str], name: str) -> DataFrame:
     """``suffixes`` that share the columns ``by`` with another, with the first
     such suffix as ``rank``."""
     intervals = saved(
         suffixes.groupBy(*by).agg(F.min("suffix").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
         f"{name}-intervals",
     )
-    return saved(
-        suffixes.join(intervals, by).select("suffix", "left", F.col("first").alias("rank")),
-        f"{name}-ranks",
-    )
+    if len(by) == 1:
+        # Most lines occur once.
+        suffixes, _ = parted(suffixes, by[0], intervals)
+    return saved(suffixes.join(intervals, by).select(*keep, F.col("first").alias("rank")), f"{name}-ranks")
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
+def _later_copies(first_ranks: DataFrame) -> DataFrame:
     """``suffix`` and ``length``: the longest power of two of lines with which
     the suffix repeats an earlier one."""
-    ranks = _ranked(lines, ["line"], "lines-1")
-    length, levels = 1, []
+    ranks, length, levels = first_ranks.select("suffix", "left", "rank"), 1, []
     while True:
         copies = ranks.where("suffix <> rank").select("suffix", F.lit(length).alias("length"))
         if copies.isEmpty():
@@ -48,7 +48,7 @@ def _later_copies(lines: DataFrame) -> DataFrame:
         following = ranks.select((F.col("suffix") - length).alias("suffix"), F.col("rank").alias("next_rank"))
         pairs = ranks.where(F.col("left") >= 2 * length).join(following, "suffix")
         length *= 2
-        ranks = _ranked(pairs, ["rank", "next_rank"], f"lines-{length}")
+        ranks = _ranked(pairs, ["rank", "next_rank"], ["suffix", "left"], f"lines-{length}")
     if not levels:
         return copies
     return reduce(DataFrame.unionByName, levels).groupBy("suffix").agg(F.max("length").alias("length"))
@@ -60,8 +60,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     A run is a stretch of lines that repeats earlier text, in the same or
     another document, without a break; runs of fewer than ``min_words`` words
     stay.  "Earlier" is table order: the first copy stays whole.  Lines are
-    compared without white space around them; blank lines are passed over and
-    stay.  Returns ``row`` (a number unique to each row), ``doc`` (the row's
+    compared without spaces around them.  Blank lines are passed over: those
+    inside a run go with it, others stay.  Returns ``row`` (a number unique to each row), ``doc`` (the row's
     columns as they were), ``text`` (what is left; null for null) and
     ``n_lines`` and ``n_deleted`` (lines that aren't blank).
     """
@@ -84,14 +84,15 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         ),
         "lines",
     )
-    copies = saved(_later_copies(lines.select("suffix", "left", "line")), "copied-lines")
+    repeated = _ranked(lines, ["line"], ["suffix", "row", "at", "left", "words"], "lines-1")
+    copies = saved(_later_copies(repeated), "copied-lines")
 
     # Copies that overlap form one run.  Every line of a run begins a copy
     # itself, so the run's words are those of its suffixes' first lines.
     in_order = Window.partitionBy("row").orderBy("suffix")
     reach = F.max(F.col("suffix") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
-        lines.select("suffix", "row", "at", "words")
+        repeated.select("suffix", "row", "at", "words")
         .join(copies, "suffix")
         .withColumn("starts", F.coalesce(F.col("suffix") >= reach, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("starts").over(in_order))
@@ -117,7 +118,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         F.flatten(F.transform(gaps, lambda g: F.slice(o, g["last"] + 2, g["first"] - g["last"] - 1))), "\n"
     )).getItem(0)
     n_lines = F.size(F.filter(old, lambda x: F.trim(x) != ""))
-    return table.join(cuts, "row", "left").select(
+    suspects, whole = parted(table, "row", cuts)
+    nothing = [F.lit(None).cast(cuts.schema[c].dataType).alias(c) for c in ("cuts", "n_deleted")]
+    return whole.select("*", *nothing).unionByName(suspects.join(cuts.hint("merge"), "row", "left")).select(
         "row",
         "doc",
         F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(left).alias("text"),

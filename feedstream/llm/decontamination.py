@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedstream.llm.bit_filter import parted
 from feedstream.llm.tables import saved
 from feedstream.llm.text import ascii_lower, let, run_hashes, sliding, words
 
@@ -117,7 +118,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     def same_text(a: DataFrame, b: DataFrame) -> Column:
         return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
 
-    suspects = texts.join(candidates, same_text(texts, candidates), "left_semi").select(
+    suspects, _ = parted(texts, "text_key", candidates)
+    suspects = suspects.join(candidates.hint("merge"), same_text(suspects, candidates), "left_semi").select(
         "doc_id", "text_key", words(ascii_lower(F.col("text"))).alias("ws")
     )
     hits = reduce(
@@ -158,7 +160,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the rows that hold a benchmark window; columns stay as
     they are."""
-    hit = benchmark_overlap(docs, benchmark, window).where("n_hit > 0").select("doc_id", "text_key").distinct()
-    return docs.join(
-        hit, docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["text_key"]), "left_anti"
-    )
+    overlap = benchmark_overlap(docs, benchmark, window)
+    hit = saved(overlap.where("n_hit > 0").select("text_key").distinct(), "contaminated")
+    # Whether a text is hit depends on nothing but the text.
+    table = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))
+    suspects, clean = parted(table, "text_key", hit)
+    return clean.unionByName(suspects.join(hit.hint("merge"), "text_key", "left_anti")).select("doc.*")

@@ -27,6 +27,8 @@ from feedstream.llm.tokens import hash_tokens, mix, texts_at_a_time
 
 #: 32 bands of 4 bins: two sets of similarity 0.8 share no bucket once in 10^7.
 BINS, BAND = 128, 4
+#: Such sets share 13 buckets on average, and fewer than 3 once in 80,000 times.
+LEAST_SHARED = 3
 _BOUNDS = (np.arange(BINS, dtype=np.uint64) << np.uint64(57)).astype(np.uint64)
 _MIXERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -187,8 +189,10 @@ def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     rest = (
         apart.join(others, "bucket")
         .where((F.col("root") < F.col("other")) & alike("n", "m"))
-        .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-        .distinct()
+        .groupBy(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= LEAST_SHARED)
+        .select("a", "b")
     )
     more = saved(_similar(rest, sets, percent), "more-links")
     if not more.isEmpty():

@@ -13,8 +13,8 @@ a small per-bucket table:
 
 The per-bucket table has one row per (group, bucket), so its size grows with
 the key space and the order range, not with the records.  An order without a
-group key (all polls by fetch time, all updates of a batch by key) is cut into
-ranges by sampling instead, and the carried table has one row per range.
+group key, such as all polls by fetch time, is one group.  Buckets depend on a
+row's own values alone, so every part of a plan agrees on them.
 """
 
 from __future__ import annotations
@@ -50,9 +50,7 @@ def running_count(
     rows = df.withColumn(_BUCKET, bucket).where(F.col(_BUCKET).isNotNull())
     in_bucket = Window.partitionBy(*by, _BUCKET).orderBy(*order)
     numbered = rows.withColumn("_n", F.row_number().over(in_bucket))
-    # Sizes come from the numbered rows, so both sides of the join below share
-    # one shuffle of the records.
-    sizes = numbered.groupBy(*by, _BUCKET).agg(F.max("_n").alias("_size"))
+    sizes = rows.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_size"))
     before = sizes.select(
         *by,
         _BUCKET,
@@ -127,68 +125,3 @@ def with_previous(
         out = out.withColumn(prefix + c, F.when(first, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lag_{c}")))
     out = out.withColumn(prefix + "exists", ~first | F.col("_prev_last").isNotNull())
     return out.drop("_rn", "_prev_last", _BUCKET, *[f"_lag_{c}" for c in carry])
-
-
-def previous_in_global_order(
-    df: DataFrame,
-    order: Sequence[str],
-    carry: Sequence[str],
-    partitions: int | None = None,
-    prefix: str = "previous_",
-) -> DataFrame:
-    """Like ``with_previous`` over one global order, without a group key.
-
-    Rows are range-partitioned on ``order`` (Spark samples the order columns
-    to cut ``partitions`` ranges of similar size), the previous row is found
-    inside each range, and the first row of a range takes the last row of the
-    nearest earlier non-empty range from a table with one row per range.
-    That table is bounded by ``partitions``, so it is broadcast.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    in_range = Window.partitionBy("_range").orderBy(*order)
-    lagged = ranged.select(
-        "*",
-        F.row_number().over(in_range).alias("_rn"),
-        *[F.lag(c).over(in_range).alias(f"_lag_{c}") for c in carry],
-    )
-    last = lagged.groupBy("_range").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
-    carried = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_prev_last"))
-    out = lagged.join(F.broadcast(carried), "_range", "inner")
-    first = F.col("_rn") == 1
-    for c in carry:
-        out = out.withColumn(prefix + c, F.when(first, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lag_{c}")))
-    out = out.withColumn(prefix + "exists", ~first | F.col("_prev_last").isNotNull())
-    return out.drop("_rn", "_prev_last", "_range", *[f"_lag_{c}" for c in carry])
-
-
-def number_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "n", partitions: int | None = None
-) -> DataFrame:
-    """Add ``name`` = 0-based position of each row within its ``by`` group in ``order``.
-
-    Rows are range-partitioned on (``by``, ``order``); each range is numbered
-    inside one task and offset by the sizes of the earlier ranges of the same
-    group, taken from a table with one row per (range, group).  No task holds
-    more than one range.  ``order`` should be unique within a group.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *by, *order).withColumn("_range", F.spark_partition_id())
-    in_range = Window.partitionBy("_range", *by).orderBy(*order)
-    numbered = ranged.withColumn("_n", F.row_number().over(in_range) - 1)
-    sizes = numbered.groupBy("_range", *by).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = sizes.select(
-        "_range",
-        *by,
-        F.coalesce(
-            F.sum("_size").over(_group_window(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    return (
-        numbered.join(earlier, ["_range", *by], "inner")
-        .withColumn(name, (F.col("_n") + F.col("_before")).cast("bigint"))
-        .drop("_range", "_n", "_before")
-    )

@@ -7,6 +7,7 @@ wrote, read back, so the result shows what a downstream reader would see.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +74,12 @@ def listing_ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         records, _ = ingest_frames(polls, strict=True)
         topic.write(records.select("key", "value", "offset", "timestamp"))
-    except Exception as exc:  # the job's failure is this report's result
-        error = str(exc).strip().splitlines()[0][:500]
+    except PySparkException as exc:
+        # A listing that fails validation is this report's result; other
+        # failures are the cluster's.
+        if "USER_RAISED_EXCEPTION" not in str(exc):
+            raise
+        error = str(exc).strip()
     n = polls.count()
     return spark.createDataFrame(
         [(n, error is None, error)], "polls BIGINT, ingested BOOLEAN, error STRING"

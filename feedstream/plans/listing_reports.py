@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.functions.time import utc_date
+from feedstream.functions.time import hour_start, utc_date
 from feedstream.operators import listings as L
-from feedstream.operators.ordered import previous_in_global_order
+from feedstream.operators.ordered import with_previous
 from feedstream.sources.tables import read_table
 
 
@@ -79,10 +79,11 @@ def approx_distinct_posts_per_subreddit(spark: SparkSession, tables_dir: str, lg
 
     A sketch starts as a short list and grows to at most 2^``lg_k`` four-bit
     registers (8 KiB for 14), so small subreddits cost little; the relative
-    standard error is near 0.8%.  Sketches merge across tasks and days.
+    standard error is near 0.8%.  Sketches merge across tasks and days.  They
+    pass over empty strings, so each url goes in behind a fixed character.
     """
     return _posts(spark, tables_dir).groupBy("subreddit").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).cast("double").alias("approx_distinct_posts")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "url"), lg_k)).cast("double").alias("approx_distinct_posts")
     )
 
 
@@ -132,11 +133,12 @@ def poll_gaps(spark: SparkSession, tables_dir: str, gap_us: int = 1_800_000_000)
     """Polls fetched more than ``gap_us`` microseconds after the poll before them.
 
     Polls are ordered by fetch time, ties by poll id.  The previous poll is
-    found inside sampled ranges of that order, so no task holds the whole
-    poll history.
+    found inside each hour, so no task holds the whole poll history.
     """
     polls = _polls(spark, tables_dir).select("poll_id", "fetched_at")
-    prev = previous_in_global_order(polls, ["fetched_at", "poll_id"], ["poll_id", "fetched_at"])
+    prev = with_previous(
+        polls, [], ["fetched_at", "poll_id"], hour_start("fetched_at"), ["poll_id", "fetched_at"]
+    )
     gap = F.unix_micros("fetched_at") - F.unix_micros("previous_fetched_at")
     return prev.where(F.col("previous_exists") & (gap > F.lit(gap_us))).select(
         "poll_id", F.col("previous_poll_id"), "fetched_at", gap.alias("gap_us")
@@ -159,18 +161,11 @@ def repeated_poll_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls whose body repeats the previous poll's body byte for byte.
 
     A repeated response re-counts every post in it, so these polls inflate
-    sightings.  Polls are ordered by fetch time, ties by poll id; bodies are
-    compared in full, with a hash and a length only to skip the comparison
-    quickly when they differ.
+    sightings.  Polls are ordered by fetch time, ties by poll id.  Bodies are
+    compared by their SHA-256, so none is shuffled.
     """
-    polls = _polls(spark, tables_dir).select(
-        "poll_id", "fetched_at", "body", F.xxhash64("body").alias("_h"), F.length("body").alias("_len")
-    )
-    prev = previous_in_global_order(polls, ["fetched_at", "poll_id"], ["poll_id", "_h", "_len", "body"])
-    same = (
-        prev.previous_exists
-        & (F.col("_h") == F.col("previous__h"))
-        & (F.col("_len") == F.col("previous__len"))
-        & (F.col("body") == F.col("previous_body"))
+    polls = _polls(spark, tables_dir).select("poll_id", "fetched_at", F.unhex(F.sha2("body", 256)).alias("digest"))
+    prev = with_previous(
+        polls, [], ["fetched_at", "poll_id"], hour_start("fetched_at"), ["poll_id", "digest"]
     )
-    return prev.where(same).select("poll_id", "previous_poll_id", "fetched_at")
+    return prev.where(F.col("digest") == F.col("previous_digest")).select("poll_id", "previous_poll_id", "fetched_at")

@@ -57,10 +57,11 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, lg_k: int = 16) -
     """Estimated number of distinct decoded keys from an HLL sketch.
 
     ``lg_k`` = 16 gives a relative standard error near 0.4% with at most
-    2^16 four-bit registers per task; small key sets are counted exactly.
+    2^16 four-bit registers per task; small key sets are counted exactly.  Sketches pass over
+    empty strings, so each key goes in behind a fixed character.
     """
     keys = _records(spark, tables_dir).where(F.col("key").isNotNull()).select(utf8_text("key").alias("key"))
-    return keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("approx_keys"))
+    return keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "key"), lg_k)).cast("double").alias("approx_keys"))
 
 
 def topic_replay_from_offsets(

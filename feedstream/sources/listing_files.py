@@ -16,7 +16,7 @@ POLL_FILE_PATTERN = r"^([0-9]+)\.json$"
 def _rows(df: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     return df.select(
-        F.regexp_extract(name, POLL_FILE_PATTERN, 1).cast("bigint").alias("poll_id"),
+        F.regexp_extract(name, POLL_FILE_PATTERN, 1).try_cast("bigint").alias("poll_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     ).where(F.col("poll_id").isNotNull())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedstream.functions.codec import int64_to_bytes, utf8_bytes, utf8_text
 from feedstream.functions.render import trace_line
-from feedstream.operators.ordered import number_rows
+from feedstream.operators.ordered import running_count
 from feedstream.sources.topics import Topic, key_partition
 from feedstream.streaming.runner import start, write_batch
 
@@ -72,18 +72,25 @@ def running_counts(records: DataFrame) -> DataFrame:
     return counted.select(utf8_text("key").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
+# Updates of one topic partition are numbered in so many separate tasks at most.
+NUMBERING_BUCKETS = 1024
+
+
 def changelog_records(updates: DataFrame, batch_id: int, partitions: int) -> DataFrame:
     """Changelog records of one batch of updated totals (``key``, ``count``).
 
-    Updates are placed by key and numbered by key within each topic partition.
+    Updates are placed by key and numbered within each topic partition, in the
+    order of a hash of the key, whose values are the buckets of the numbering.
     """
-    placed = updates.withColumn("partition", key_partition(utf8_bytes("key"), partitions))
-    numbered = number_rows(placed, ["partition"], ["key"], name="seq")
+    placed = updates.withColumn("partition", key_partition(utf8_bytes("key"), partitions)).withColumn(
+        "_hash", F.pmod(F.hash("key"), F.lit(NUMBERING_BUCKETS))
+    )
+    numbered = running_count(placed, ["partition"], ["_hash", "key"], F.col("_hash"), name="seq")
     return numbered.select(
         "key",
         int64_to_bytes("count").alias("value"),
         "partition",
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.col("seq")).alias("offset"),
+        (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.col("seq") - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
 
@@ -92,8 +99,8 @@ def publish_counts(changelog: Topic, writer: str):
     """A ``foreachBatch`` function publishing a batch of updated totals."""
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        # Numbering samples the updates before writing them; keep them so the
-        # stateful aggregation runs once per batch.
+        # Numbering reads the updates twice; keep them so the stateful
+        # aggregation runs once per batch.
         updates = updates.persist()
         changelog.write_batch(changelog_records(updates, batch_id, changelog.partitions), writer, batch_id)
         updates.unpersist()

@@ -15,7 +15,7 @@ from feedstream.operators import changelog as C
 from feedstream.operators import listings as L
 from feedstream.operators import posts as P
 from feedstream.operators import records as R
-from feedstream.operators.ordered import previous_in_global_order, running_count, running_max_before, with_previous
+from feedstream.operators.ordered import running_count, running_max_before, with_previous
 from feedstream.sources.listing_files import read_listing_files
 from tests import brute
 
@@ -252,25 +252,44 @@ def test_listing_files(spark, scratch):
     assert [p.title for p in L.listing_posts(read_listing_files(spark, scratch)).collect()] == ["line1\nline2"]
 
 
-def test_previous_in_global_order_across_ranges(spark):
-    rows = [(i, (i * 7919) % 101, i % 3) for i in range(300)]
-    df = spark.createDataFrame(rows, "id BIGINT, t BIGINT, tie INT")
-    got = {r.id: (r.previous_id, r.previous_exists) for r in previous_in_global_order(df, ["t", "id"], ["id"], partitions=7).collect()}
-    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
-    assert got[ordered[0][0]] == (None, False)
-    for a, b in zip(ordered, ordered[1:]):
-        assert got[b[0]] == (a[0], True)
+def test_previous_without_a_group(spark):
+    df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(300)], "id INT, t INT")
+    got = with_previous(df, [], ["t", "id"], F.expr("t div 9"), ["id"]).collect()
+    order = [i for _, i in sorted((r.t, r.id) for r in got)]
+    assert {r.id: (r.previous_id, r.previous_exists) for r in got} == {
+        i: (before, before is not None) for before, i in zip([None, *order], order, strict=False)
+    }
+
+
+def test_changelog_records_keep_every_key(spark):
+    """Many keys, spread over many ranges of each topic partition."""
+    from feedstream.streaming.counting import changelog_records
+
+    n = 500_000
+    updates = spark.range(n).select(F.concat(F.lit("k"), "id").alias("key"), F.col("id").alias("count"))
+    records = changelog_records(updates, 3, 3)
+    found = records.agg(
+        F.count("*"), F.count_distinct("key"), F.count_distinct("partition", "offset"), F.min("offset")
+    ).first()
+    assert tuple(found) == (n, n, n, 3 << 32)
+
+
+def test_distant_times_keep_their_day_and_hour(spark):
+    from feedstream.functions.time import hour_start, utc_date
+
+    times = ["2300-01-01 23:59:59.999999", "1969-12-31 23:59:59.999999", "1960-01-01 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t STRING").withColumn("ts", F.to_timestamp("t"))
+    for r in df.select("t", utc_date("ts").cast("string").alias("day"), hour_start("ts").cast("string").alias("hour")).collect():
+        assert (r.day, r.hour) == (r.t[:10], r.t[:13] + ":00:00")
 
 
-def test_number_rows_across_ranges(spark):
-    from feedstream.operators.ordered import number_rows
+def test_sketches_count_the_empty_string(spark, scratch):
+    from feedstream.plans.post_topic_reports import approx_distinct_keys
 
-    rows = [(g, f"k{(i * 37) % 211:03d}") for g in (0, 1, 2) for i in range(211) if (i + g) % 4]
-    df = spark.createDataFrame(rows, "g INT, key STRING")
-    got = {(r.g, r.key): r.n for r in number_rows(df, ["g"], ["key"], partitions=5).collect()}
-    for g in (0, 1, 2):
-        keys = sorted(k for gg, k in rows if gg == g)
-        assert [got[(g, k)] for k in keys] == list(range(len(keys)))
+    rows = [("reddit-posts", 0, i, k, b"v") for i, k in enumerate([b"", b"a", b"", None])]
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY")
+    df.withColumn("timestamp", F.current_timestamp()).write.parquet(f"{scratch}/post_records.parquet")
+    assert approx_distinct_keys(spark, scratch).first().approx_keys == 2
 
 
 def test_validate_posts_modes(spark):

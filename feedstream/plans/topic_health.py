@@ -76,3 +76,47 @@ WITH r AS (
 SELECT topic, key, list_sort(list(DISTINCT "partition")) AS partitions, count(*) AS records
 FROM r GROUP BY topic, key HAVING count(DISTINCT "partition") >= 2
 """
+
+
+def post_topic_lag(spark: SparkSession, tables_dir: str, group: str = "reddit-streams") -> DataFrame:
+    """How far a consumer group's committed position is behind the post topic.
+
+    A partition's position is that of the group's latest commit.  Without one, or
+    if it was removed, the group reads from the smallest offset.  Columns:
+    ``partition``, ``position``, ``newest_offset``, ``lag`` (offsets still to read) and
+    ``records_behind`` (records at these offsets, each counted once).
+    """
+    commits = read_table(spark, tables_dir, "consumer_commits").where(
+        (F.col("group_id") == group) & (F.col("topic") == "reddit-posts")
+    )
+    positions = commits.groupBy("partition").agg(F.max_by("position", "commit_id").alias("position"))
+    records = read_table(spark, tables_dir, "post_records").select("partition", "offset").distinct()
+    ranges = records.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("newest_offset"))
+    # One row per topic partition.
+    lag = ranges.join(positions, "partition", "left").withColumn("start", F.coalesce("position", "first"))
+    behind = records.join(F.broadcast(lag.select("partition", "start")), "partition").groupBy("partition").agg(
+        F.count_if(F.col("offset") >= F.col("start")).alias("records_behind")
+    )
+    return lag.join(behind, "partition").select(
+        "partition",
+        "position",
+        "newest_offset",
+        F.greatest(F.col("newest_offset") + 1 - F.col("start"), F.lit(0)).alias("lag"),
+        "records_behind",
+    )
+
+
+# Reference SQL (DuckDB dialect): positions of the count job against the newest offsets.
+POST_TOPIC_LAG_SQL = """
+WITH r AS (SELECT DISTINCT "partition" AS p, "offset" AS o FROM post_records),
+c AS (
+  SELECT "partition" AS p, position FROM consumer_commits
+  WHERE group_id = 'reddit-streams' AND topic = 'reddit-posts'
+  QUALIFY row_number() OVER (PARTITION BY "partition" ORDER BY commit_id DESC) = 1),
+s AS (
+  SELECT r.p, any_value(c.position) AS position, max(o) AS newest, coalesce(any_value(c.position), min(o)) AS start
+  FROM r LEFT JOIN c ON r.p = c.p GROUP BY r.p)
+SELECT s.p AS "partition", position, newest AS newest_offset, greatest(newest + 1 - start, 0) AS lag,
+       (SELECT count(*) FROM r WHERE r.p = s.p AND r.o >= s.start) AS records_behind
+FROM s
+"""

@@ -27,11 +27,24 @@ ENVELOPE = T.StructType(
     ]
 )
 
+# Positions that consumer groups committed, one row per landed commit.
+CONSUMER_COMMITS = T.StructType(
+    [
+        T.StructField("commit_id", T.LongType()),
+        T.StructField("group_id", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "listing_polls": LISTING_POLLS,
     "post_records": ENVELOPE,
     "count_changelog": ENVELOPE,
     "counter_records": ENVELOPE,
+    "consumer_commits": CONSUMER_COMMITS,
 }
 
 # Topic names used by the feed, as the writers of each topic name them.

@@ -99,7 +99,7 @@ def piece_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
             totals = []
             for text in pc.fill_null(batch.column(0).field("text"), "").to_pylist():
                 stretches = vocabulary.stretches(text)
-                for s in set(stretches) - known.keys():
+                for s in {s for s in stretches if s not in known}:
                     words = vocabulary.words(s)
                     known[s] = complex(len(words), sum(1 if isinstance(w, int) else counter.count(w + END) for w in words))
                 totals.append(sum(map(known.__getitem__, stretches)))

@@ -22,7 +22,7 @@ from feedstream.llm.tokens import texts_at_a_time
 from feedstream.llm.vocabulary import Vocabulary
 
 #: Distinct stretches that a task remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 class Merges:
@@ -40,7 +40,7 @@ class Merges:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair; -1 where it can't be merged."""
-        key = left * self.size + right
+        key = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.by_key[at], -1)
 
@@ -49,10 +49,10 @@ class Merges:
         ids, end = self.vocabulary.ids, self.vocabulary.end
         start = np.cumsum([0, *map(len, words)])
         # One more place at the end stands for "no neighbour".
-        symbol = np.full(start[-1] + 1, -1, np.int64)
+        symbol = np.full(start[-1] + 1, -1, np.int32)
         symbol[:-1] = [ids[c] for w in words for c in (*w[:-1], w[-1] + end)]
-        word = np.repeat(np.arange(len(words) + 1), np.append(np.diff(start), 1))
-        after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+        word = np.repeat(np.arange(len(words) + 1, dtype=np.int32), np.append(np.diff(start), 1))
+        after, before = (np.arange(i, len(symbol) + i, dtype=np.int32) for i in (1, -1))
         after[start[1:] - 1] = before[start[:-1]] = after[-1] = before[-1] = len(symbol) - 1
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -71,7 +71,7 @@ class Merges:
                         heapq.heappush(active, rank)
                     index[rank].append(part)
 
-        add(np.arange(len(symbol) - 1))
+        add(np.arange(len(symbol) - 1, dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             places = np.unique(np.concatenate(index.pop(rank)))
@@ -92,19 +92,19 @@ class Merges:
                 heapq.heappush(active, rank)
             add(np.concatenate([places, before[places]]))
         kept = symbol[:-1] >= 0
-        return np.split(symbol[:-1][kept].astype(np.int32), np.cumsum(np.add.reduceat(kept, start[:-1]))[:-1]) if words else []
+        return np.split(symbol[:-1][kept], np.cumsum(np.add.reduceat(kept, start[:-1]))[:-1]) if words else []
 
 
 def encode_texts(merges: Merges, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
     """Each text's token ids, as the bytes of 32-bit numbers.  ``known`` holds
     stretches that were encoded before and takes new ones."""
-    split = [merges.vocabulary.stretches(t) for t in texts]
-    new = {s: merges.vocabulary.words(s) for s in {s for parts in split for s in parts} - known.keys()}
+    stretches = merges.vocabulary.stretches
+    new = {s: merges.vocabulary.words(s) for s in {s for t in texts for s in stretches(t) if s not in known}}
     words = list({w for ws in new.values() for w in ws if isinstance(w, str)})
     ids = {w: i.tobytes() for w, i in zip(words, merges.encode(words), strict=True)}
     for stretch, ws in new.items():
         known[stretch] = b"".join(ids[w] if isinstance(w, str) else np.int32(w).tobytes() for w in ws)
-    return [b"".join(map(known.__getitem__, parts)) for parts in split]
+    return [b"".join(map(known.__getitem__, stretches(t))) for t in texts]
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -119,7 +119,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, known = Merges(Vocabulary(source.value)), {}
-        for batch in texts_at_a_time(batches, 32 << 20):
+        for batch in texts_at_a_time(batches):
             if len(known) > REMEMBERED:
                 known.clear()
             texts = pc.fill_null(batch.column(0).field("text"), "").to_pylist()
@@ -141,14 +141,15 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = Vocabulary(source.value).ids
-        pieces = np.full(max(ids.values()) + 1, None, object)
-        pieces[list(ids.values())] = list(ids)
-        for batch in texts_at_a_time(batches, 32 << 20):
+        pieces, exists = np.empty(max(ids.values()) + 1, object), np.zeros(max(ids.values()) + 1, bool)
+        pieces[list(ids.values())], exists[list(ids.values())] = list(ids), True
+        for batch in texts_at_a_time(batches):
             texts = []
             for numbers in batch.column(at):
                 numbers = numbers.values.to_numpy() if numbers.is_valid else np.zeros(0, np.int32)
-                found = pieces[numbers[(numbers >= 0) & (numbers < len(pieces))]]
-                texts.append(" ".join(p for p in found if p is not None) if None in found else " ".join(found))
+                known = (numbers >= 0) & (numbers < len(pieces))
+                known[known] = exists[numbers[known]]
+                texts.append(" ".join(pieces[numbers[known]]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", StringType())]))

@@ -34,6 +34,8 @@ class Vocabulary:
         self.ids = {**self.ids, **self.special}
         self._normalise, self._cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        # Most stretches are plain letters, which this file only puts in lower case.
+        self._lowers_letters = self._plain("Letters") == ["letters"]
 
     @staticmethod
     def stretches(text: str) -> list[str]:
@@ -41,6 +43,8 @@ class Vocabulary:
 
     def words(self, stretch: str) -> list[str | int]:
         """The words of a stretch, and the ids of special tokens among them."""
+        if self._lowers_letters and stretch.isascii() and stretch.isalpha():
+            return [stretch.lower()]
         out, at = [], 0
         for found in self._special.finditer(stretch):
             out += self._plain(stretch[at : found.start()])

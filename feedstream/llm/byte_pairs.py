@@ -119,7 +119,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, known = Merges(Vocabulary(source.value)), {}
-        for batch in texts_at_a_time(batches):
+        # Larger batches go through the merge ranks less often.
+        for batch in texts_at_a_time(batches, 32 << 20):
             if len(known) > REMEMBERED:
                 known.clear()
             texts = pc.fill_null(batch.column(0).field("text"), "").to_pylist()

@@ -52,7 +52,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     with open(tokenizer_file(), encoding="utf-8") as f:
         tokenizer = f.read()
     ids = encode(docs.select("doc_id", "text"), tokenizer).select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
-    return decode(ids, tokenizer)
+    # Written first, so that a task doesn't hold an encoder and a decoder at once.
+    return decode(saved(ids, "ids"), tokenizer)
 
 
 STAGES = [

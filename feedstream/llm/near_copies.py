@@ -8,7 +8,8 @@ hub are candidates, so their number follows the bucket's size, not its square.
 The hub is the member with the fullest buckets overall, which in a family of
 edited copies is the text they come from.  Every candidate is confirmed on the
 full sets.  Members of a bucket that are still in different components after
-that are compared with each other, so that no link is lost to the choice of hub.
+that are compared with each other, so that no link is lost to the choice of hub;
+but only those with enough shingles that other components have too.
 """
 
 from __future__ import annotations
@@ -115,6 +116,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _shared_outside(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles each node of ``placed`` shares with nodes of other roots:
+    as many as it can have in common with any one of them."""
+    shingles = placed.join(sets, "node").select("node", "root", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return shingles.join(common, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
+
+
 def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -180,18 +189,31 @@ def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     placed = saved(
         members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root")), "placed"
     )
+    # Only members outside a bucket's largest component can link it to another.
     mixed = saved(
-        placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"),
+        placed.groupBy("bucket", "root")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"))
+        .where("roots > 1")
+        .select("bucket", "main"),
         "mixed-buckets",
     )
-    apart = placed.join(mixed, "bucket")
-    others = apart.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
+    apart = saved(placed.join(mixed, "bucket"), "apart")
+    reach = saved(_shared_outside(apart.select("node", "root").distinct(), sets), "shared-outside")
+    open_ends = saved(apart.join(reach, "node").where(100 * F.col("shared") >= percent * F.col("n")), "open-ends")
+    others = open_ends.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("shared").alias("other_shared"))
     rest = (
-        apart.join(others, "bucket")
-        .where((F.col("root") < F.col("other")) & alike("n", "m"))
+        open_ends.where("root != main")
+        .join(others, "bucket")
+        .where(
+            (F.col("root") != F.col("other"))
+            & ((F.col("other") == F.col("main")) | (F.col("root") < F.col("other")))
+            & ((100 + percent) * F.least("shared", "other_shared") >= percent * (F.col("n") + F.col("m")))
+        )
         .groupBy(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= LEAST_SHARED)
+        .agg(F.count("*").alias("buckets"))
+        .where(F.col("buckets") >= LEAST_SHARED)
         .select("a", "b")
     )
     more = saved(_similar(rest, sets, percent), "more-links")

@@ -3,8 +3,9 @@ and windowed counts.
 
 Every job reads its topic from the earliest record under a named checkpoint,
 so a restart resumes at the consumer's committed position.  Landed copies of
-a record are dropped by (partition, offset); a Kafka source delivers each
-offset once, so ``dedupe=False`` saves that state there.
+a record give equal lines, which the readers of line folders and quarantines
+return once, so the jobs that write them keep no state.  Copies of a topic and
+windowed counts drop landed copies themselves.
 """
 
 from __future__ import annotations
@@ -24,10 +25,6 @@ from feedstream.streaming.runner import start, write_batch
 HOUR = "1 hour"
 
 
-def _maybe_dedupe(records: DataFrame, dedupe: bool) -> DataFrame:
-    return dedupe_records(records) if dedupe else records
-
-
 def _trigger(trigger):
     return {"availableNow": True} if trigger is None else trigger
 
@@ -45,7 +42,6 @@ def start_post_cards(
     checkpoint: str,
     group: str = "reddit-consumer-group",
     trigger: dict | None = None,
-    dedupe: bool = True,
 ):
     """Render every valid post as a five-line card; quarantine the other records.
 
@@ -53,7 +49,7 @@ def start_post_cards(
     ``reason``, ``raw``) to ``quarantine_path``.  ``group`` names the consumer
     position kept in ``checkpoint``.
     """
-    records = _maybe_dedupe(post_topic.read_stream(spark), dedupe).select("partition", "offset", "value")
+    records = post_topic.read_stream(spark).select("partition", "offset", "value")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         classified = classify_values(batch).persist()
@@ -68,6 +64,13 @@ def start_post_cards(
     return start(records.writeStream.foreachBatch(run), group, checkpoint, _trigger(trigger))
 
 
+def read_rejected_records(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Records that ``start_post_cards`` put into quarantine, each once."""
+    schema = "partition INT, offset BIGINT, reason STRING, raw STRING"
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(quarantine_path)
+    return rows.select("partition", "offset", "reason", "raw").distinct()
+
+
 def start_change_feed(
     spark: SparkSession,
     changelog: Topic,
@@ -76,13 +79,12 @@ def start_change_feed(
     label: str = COUNT_TABLE_LABEL,
     name: str = "reddit-post-count-consumer",
     trigger: dict | None = None,
-    dedupe: bool = True,
 ):
     """Render every change of the count table as one labelled line.
 
     Values are decoded from 8 bytes; any other length fails the query.
     """
-    changes = decode_changelog(_maybe_dedupe(changelog.read_stream(spark), dedupe))
+    changes = decode_changelog(changelog.read_stream(spark))
     lines = changes.select("partition", "offset", change_line(label, F.col("key"), F.col("value")).alias("line"))
     return _line_query(lines, lines_path, name, checkpoint, trigger)
 
@@ -94,10 +96,9 @@ def start_record_tail(
     checkpoint: str,
     name: str = "group1",
     trigger: dict | None = None,
-    dedupe: bool = True,
 ):
     """Render every record of a topic as one metadata line."""
-    records = _maybe_dedupe(topic.read_stream(spark), dedupe)
+    records = topic.read_stream(spark)
     lines = records.select(
         "partition",
         "offset",

@@ -8,10 +8,11 @@ Two named queries read the post topic from its earliest record:
   publishes each key's new total, once per micro-batch in which it changed,
   to the count changelog topic as an 8-byte big-endian value.
 
-Landed copies of a record are dropped by (topic, partition, offset) with
+The count query drops landed copies of a record by (partition, offset) with
 streaming deduplication state, so a record counts once however often it is
 landed and whichever batch its copies arrive in.  A Kafka source delivers
-each offset once, so ``dedupe=False`` saves that state there.
+each offset once, so ``dedupe=False`` saves that state there.  The trace query
+keeps no state: copies give equal lines, which ``read_lines`` returns once.
 
 On the Parquet transport the changelog offset of an update is
 ``batch_id * 2^32 + n``, n numbering the batch's updates within a partition,
@@ -124,7 +125,6 @@ def start_post_count(
     queries = []
     if trace_path is not None:
         source = post_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
-        source = dedupe_records(source) if dedupe else source
         lines = source.select(
             "partition", "offset", trace_line(utf8_text("key"), utf8_text("value")).alias("line")
         )

@@ -16,7 +16,7 @@ from feedstream.plans import jobs, listing_reports, post_topic_reports
 from feedstream.sources.lines import read_lines
 from feedstream.sources.topics import Topic
 from feedstream.streaming import await_all
-from feedstream.streaming.consumers import start_dedupe
+from feedstream.streaming.consumers import read_rejected_records, start_dedupe, start_post_cards
 from feedstream.streaming.counting import start_count_updates, start_post_count
 from feedstream.streaming.ingest import read_quarantine, start_listing_ingest
 from feedstream.streaming.tables import read_table_version, start_count_table, table_versions
@@ -148,6 +148,16 @@ def test_post_cards_and_quarantine_partition_records(spark):
     assert card.line.startswith(f"Received Reddit Post:\nTitle: {card.title}\nSubreddit: {card.subreddit}\n")
 
 
+def test_post_cards_quarantine_holds_each_reject_once(spark, scratch):
+    src = f"{scratch}/posts"
+    land("post_records", src, parts=2, repeat_last=True)
+    q = start_post_cards(spark, Topic("reddit-posts", path=src), f"{scratch}/cards", f"{scratch}/rejects", f"{scratch}/ck")
+    await_all([q])
+    rejects = read_rejected_records(spark, f"{scratch}/rejects").collect()
+    assert rejects
+    assert brute.normalize_rows(tuple(r) for r in rejects) == brute.normalize_rows(brute.r_post_message_rejects(data_dir(SMALL)))
+
+
 def test_listing_ingest_job_matches_posts(spark):
     d = data_dir("odd")
     got = [(r.poll_id, r.pos, r.key, json.loads(r.value)) for r in jobs.listing_ingest(spark, d).collect()]

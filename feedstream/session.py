@@ -7,6 +7,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = {
+    PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit state as a changelog instead of uploading files each batch, and
+    # skip the read-before-write that only keeps a row count up to date.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def ensure_state_store(spark: SparkSession) -> None:
+    """Streaming state goes to RocksDB, on disk, unless the session names another store."""
+    if not spark.conf.get(PROVIDER, ""):
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+
+
 def build_session(app_name: str = "feedstream", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs expect: UTC, adaptive execution, no UI."""
     builder = SparkSession.builder.appName(app_name)
@@ -17,13 +34,7 @@ def build_session(app_name: str = "feedstream", master: str | None = None, **con
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        # Commit state as a changelog instead of uploading files each batch, and
-        # skip the read-before-write that only keeps a row count up to date.
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        **STATE_STORE,
     }
     for k, v in {**defaults, **conf}.items():
         builder = builder.config(k, v)

@@ -10,9 +10,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedstream.session import ensure_state_store
+
 
 def trigger_options(available_now: bool = True, processing_time: str | None = None) -> dict:
     """Trigger keyword arguments: drain what is available and stop, or run on a timer."""
@@ -23,6 +25,7 @@ def trigger_options(available_now: bool = True, processing_time: str | None = No
 
 def start(writer: DataStreamWriter, name: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Start a named query whose state and positions live in ``checkpoint``."""
+    ensure_state_store(SparkSession.active())
     w = writer.queryName(name).option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedstream.operators import changelog as C
 from feedstream.operators import records as R
 from feedstream.plans import jobs, listing_reports, post_topic_reports
+from feedstream.session import PROVIDER, STATE_STORE, ensure_state_store
 from feedstream.sources.lines import read_lines
 from feedstream.sources.topics import Topic
 from feedstream.streaming import await_all
@@ -181,6 +182,15 @@ def test_jobs_write_what_reports_compute(spark):
     assert hourly.where(F.col("count") <= 0).count() == 0
 
 
+def test_state_goes_to_disk_unless_the_session_chose_a_store(spark):
+    plain, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(PROVIDER, "a.store.of.their.own")
+    for session in (plain, chosen):
+        ensure_state_store(session)
+    assert plain.conf.get(PROVIDER) == STATE_STORE[PROVIDER]
+    assert chosen.conf.get(PROVIDER) == "a.store.of.their.own"
+
+
 def test_count_state_and_tap_metrics(spark, scratch):
     from feedstream.streaming.counting import read_count_state
 

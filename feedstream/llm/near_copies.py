@@ -7,9 +7,9 @@ put similar documents into common buckets.  In each bucket only the edges to one
 hub are candidates, so their number follows the bucket's size, not its square.
 The hub is the member with the fullest buckets overall, which in a family of
 edited copies is the text they come from.  Every candidate is confirmed on the
-full sets.  Members of a bucket that are still in different components after
-that are compared with each other, so that no link is lost to the choice of hub;
-but only those with enough shingles that other components have too.
+full sets.  Where a bucket's members are still in different components after that,
+an exact search among them by their rarest shingles finds the links that the choice
+of hub lost.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from feedstream.llm.tokens import hash_tokens, mix, texts_at_a_time
 
 #: 32 bands of 4 bins: two sets of similarity 0.8 share no bucket once in 10^7.
 BINS, BAND = 128, 4
-#: Such sets share 13 buckets on average, and fewer than 3 once in 80,000 times.
-LEAST_SHARED = 3
 _BOUNDS = (np.arange(BINS, dtype=np.uint64) << np.uint64(57)).astype(np.uint64)
 _MIXERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -116,12 +114,50 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def _shared_outside(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles each node of ``placed`` shares with nodes of other roots:
-    as many as it can have in common with any one of them."""
-    shingles = placed.join(sets, "node").select("node", "root", F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return shingles.join(common, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
+def _pairs_between(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes with different roots whose sets may be similar.
+
+    All sets are put in one order, rarest shingle first.  Two similar sets then have
+    a shingle in common near the start of both, so only the starts are joined, and
+    what edited copies have in common with everyone in their family isn't.  The place
+    of the first common shingle bounds how many can follow.  ``placed`` has ``node``
+    and ``root``, one row per node."""
+    shingles = saved(placed.join(sets, "node").select("node", "root", F.explode("shingles").alias("shingle")), "apart-shingles")
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), (F.min("root") < F.max("root")).alias("outside"))
+    ordered = (
+        shingles.join(uses, "shingle")
+        .groupBy("node", "root")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle", "outside"))).alias("shingles"))
+        .withColumn("n", F.size("shingles"))
+        # No more than these can be shared with a node of another root.
+        .withColumn("shared", F.size(F.filter("shingles", lambda s: s["outside"])))
+        .where(100 * F.col("shared") >= percent * F.col("n"))
+    )
+
+    def start(least_shared):
+        """How many shingles must be looked at to meet one of so many shared ones."""
+        return (F.col("n") - F.ceil(least_shared) + 1).cast("int")
+
+    starts = saved(
+        ordered.withColumn("short", start(F.col("n") * 2 * percent / (100 + percent)))
+        .select("node", "root", "n", "shared", "short", F.posexplode(F.slice("shingles", 1, start(F.col("n") * percent / 100))).alias("at", "s"))
+        .where("s.outside")
+        .select("node", "root", "n", "shared", "short", "at", "s.shingle"),
+        "set-starts",
+    )
+    smaller = starts.where("at < short").drop("short")
+    larger = starts.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "n", "shared", "at")])
+    most = F.least("shared", "other_shared", F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    return (
+        smaller.join(larger, "shingle")
+        .where(
+            (F.col("root") != F.col("other_root"))
+            & (F.struct("n", "node") < F.struct("other_n", "other_node"))
+            & ((100 + percent) * most >= percent * (F.col("n") + F.col("other_n")))
+        )
+        .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
+        .distinct()
+    )
 
 
 def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -186,37 +222,10 @@ def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     links = saved(_similar(stars, sets, percent), "links")
     roots = components(links)
 
-    placed = saved(
-        members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root")), "placed"
-    )
-    # Only members outside a bucket's largest component can link it to another.
-    mixed = saved(
-        placed.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"))
-        .groupBy("bucket")
-        .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"))
-        .where("roots > 1")
-        .select("bucket", "main"),
-        "mixed-buckets",
-    )
-    apart = saved(placed.join(mixed, "bucket"), "apart")
-    reach = saved(_shared_outside(apart.select("node", "root").distinct(), sets), "shared-outside")
-    open_ends = saved(apart.join(reach, "node").where(100 * F.col("shared") >= percent * F.col("n")), "open-ends")
-    others = open_ends.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("shared").alias("other_shared"))
-    rest = (
-        open_ends.where("root != main")
-        .join(others, "bucket")
-        .where(
-            (F.col("root") != F.col("other"))
-            & ((F.col("other") == F.col("main")) | (F.col("root") < F.col("other")))
-            & ((100 + percent) * F.least("shared", "other_shared") >= percent * (F.col("n") + F.col("m")))
-        )
-        .groupBy(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-        .agg(F.count("*").alias("buckets"))
-        .where(F.col("buckets") >= LEAST_SHARED)
-        .select("a", "b")
-    )
-    more = saved(_similar(rest, sets, percent), "more-links")
+    placed = saved(members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = saved(placed.join(mixed, "bucket", "left_semi").select("node", "root").distinct(), "apart")
+    more = saved(_similar(_pairs_between(apart, sets, percent), sets, percent), "more-links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 

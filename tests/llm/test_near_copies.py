@@ -69,6 +69,16 @@ def test_families_of_edited_copies(spark):
     check(spark, documents(spark, texts, extra=True))
 
 
+def test_links_between_copies_unlike_the_original(spark):
+    """Copies too heavily edited to be linked with their original, some of them in pairs
+    that are linked with each other."""
+    rng = random.Random(5)
+    base = " ".join(f"w{rng.randrange(900)}" for _ in range(150))
+    far = [edited(rng, base, 8) for _ in range(40)]
+    near = [edited(rng, text, 2) for text in far[:10]]
+    check(spark, documents(spark, [base, *[edited(rng, base, 2) for _ in range(20)], *far, *near]))
+
+
 def test_chains(spark):
     rng = random.Random(4)
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(120))]

@@ -118,10 +118,11 @@ def _pairs_between(placed: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """Pairs ``a``, ``b`` of nodes with different roots whose sets may be similar.
 
     All sets are put in one order, rarest shingle first.  Two similar sets then have
-    a shingle in common near the start of both, so only the starts are joined, and
-    what edited copies have in common with everyone in their family isn't.  The place
-    of the first common shingle bounds how many can follow.  ``placed`` has ``node``
-    and ``root``, one row per node."""
+    a shingle in common near the start of both, so only the starts are joined.  The
+    place of the first common shingle bounds how many can follow, so few pairs come
+    out.  But a shingle that a large family of edited copies shares can be in many
+    starts, and the join compares all pairs of these.  ``placed`` has ``node`` and
+    ``root``, one row per node."""
     shingles = saved(placed.join(sets, "node").select("node", "root", F.explode("shingles").alias("shingle")), "apart-shingles")
     uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), (F.min("root") < F.max("root")).alias("outside"))
     ordered = (

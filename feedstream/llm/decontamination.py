@@ -94,14 +94,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     )
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    # Full lower-casing is the faster kind and merges no two words that differ
-    # in more than case, so it can only add candidates.
+    # Lower-cased as the items are: a word that hashed differently here would hide its passage.
     prints = saved(
         texts.select(
             "doc_id",
             "text_key",
             let(
-                words(F.lower("text")),
+                words(ascii_lower(F.col("text"))),
                 lambda ws: F.struct(F.size(ws).cast("long").alias("n_words"), hashes(ws).alias("hashes")),
             ).alias("p"),
         ).select("doc_id", "text_key", "p.*"),

@@ -77,6 +77,12 @@ def test_odd_rows(spark):
     compare(spark, texts, items)
 
 
+def test_capitals_outside_ascii(spark):
+    passages = ["one two three four five École seven eight nine ten", "ÜBER Ñandú", "a b c d ΟΔΟΣ f g h i j"]
+    texts = [f"before {p} after" for p in passages] + [passages[2].replace("ΟΔΟΣ ", "ΟΔΟΣ.")]
+    assert all(n_hit for _, _, n_hit, _ in compare(spark, texts, list(enumerate(passages))))
+
+
 def test_empty_tables(spark):
     assert compare(spark, [], [(1, "a b")]) == []
     assert compare(spark, ["a b"], []) == [(0, 2, 0, [])]

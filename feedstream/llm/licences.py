@@ -83,7 +83,8 @@ def licence_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, co
 
     ``docs`` needs ``doc_id`` and ``text``.  A notice is found where a window has at
     least ``contained`` of its runs of five words, whatever their case and
-    punctuation; each notice needs five words or more.  Returns one row for each row
+    punctuation, among them one that tells it from each similar notice of another
+    licence; each notice needs five words or more.  Returns one row for each row
     of ``docs``: ``doc_id``, ``n_words`` and ``notices``, an array of ``start``,
     ``end`` (in words, end exclusive) and ``licence``, in order.  A null text has none.
     """
@@ -96,7 +97,17 @@ def licence_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, co
         .withColumn("size", F.pow(F.lit(2), F.ceil(F.log2(F.size("runs").cast("double"))) + 1).cast("int"))
         .drop("ws")
     )
-    known = saved(known, "notices")
+    # Notices may differ in little more than a version.  Where another licence's notice
+    # has enough of a notice to pass for it, a run that only this one has must be there.
+    others = known.select(F.col("licence").alias("other"), F.col("runs").alias("other_runs"))
+    alike = F.size(F.array_intersect("runs", "other_runs")) >= contained * F.size("runs")
+    own = F.array_except("runs", "other_runs")
+    known = saved(
+        known.join(others, (F.col("licence") != F.col("other")) & alike & (F.size(own) > 0), "left")
+        .groupBy("licence", "notice", "runs", "size")
+        .agg(F.collect_set(F.when(F.col("other").isNotNull(), own)).alias("telling")),
+        "notices",
+    )
     # As many values as the given notices have runs and sizes.
     vocabulary = [r["run"] for r in known.select(F.explode("runs").alias("run")).distinct().collect()]
     sizes = [r["size"] for r in known.select("size").distinct().collect()]
@@ -139,8 +150,9 @@ def licence_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, co
     shared = F.array_intersect("notice_runs", "runs")
     found = (
         retrieved.join(windows, ["row", "at", "size"])
-        .join(known.select("notice", F.col("runs").alias("notice_runs")), "notice")
+        .join(known.select("licence", "notice", F.col("runs").alias("notice_runs"), "telling"), ["licence", "notice"])
         .where(F.size(shared) >= contained * F.size("notice_runs"))
+        .where(F.forall("telling", lambda own: F.arrays_overlap(own, F.col("runs"))))
         .withColumn("places", F.filter(
             F.transform("runs", lambda x, i: F.when(F.array_contains("notice_runs", x), i)), lambda i: i.isNotNull()
         ))

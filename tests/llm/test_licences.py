@@ -29,6 +29,7 @@ def test_every_notice_is_found_where_it_is(spark):
     rows = licence_notices(documents(spark, texts, extra=True)).orderBy("doc_id").collect()
     for r, e in zip(rows, expected, strict=True):
         assert e in [(x.licence, x.start, x.end) for x in r.notices]
+        assert {x.licence for x in r.notices} == {e[0]}
 
 
 def test_changed_notices(spark):

@@ -146,7 +146,9 @@ def _base64(layer: Layer) -> Iterator[Layer | Finding]:
 def find_secrets(text: str) -> list[Finding]:
     """Kind, start, end (exclusive) and path of encodings of each secret, in order of
     the start; the path is empty for what can be read as it stands."""
-    found, seen, work = {}, {text}, [Layer(text)]
+    # The same text may be encoded at several places; only one that comes from the
+    # same place again has been searched.
+    found, seen, work = {}, {(text, 0, len(text))}, [Layer(text)]
     while work:
         layer = work.pop()
         for kind, start, end in search(layer.text):
@@ -160,8 +162,8 @@ def find_secrets(text: str) -> list[Finding]:
         for x in inner:
             if isinstance(x, tuple):
                 found.setdefault(x[:3], x[3])
-            elif x.text not in seen:
-                seen.add(x.text)
+            elif (come_from := (x.text, *x.original(0, len(x.text)))) not in seen:
+                seen.add(come_from)
                 work.append(x)
     return sorted(((*place, path) for place, path in found.items()), key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 

@@ -9,14 +9,15 @@ new appears.  Findings are reported where they lie in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -38,7 +39,9 @@ KINDS = ("assign", "access", "hex", "packed")
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Also over several lines, as mail and key files wrap it.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 #: An archive that unpacks to more is itself reported, as "packed", and not opened.
 MAX_UNPACKED = 1 << 26
 
@@ -122,25 +125,47 @@ def _unpacked(data: bytes) -> tuple[str, bytes | None] | None:
     return None
 
 
+def _archive(layer: Layer, data: bytes, start: int, end: int, name: str) -> Iterator[Layer | Finding]:
+    """The content of an archive that lies between two places of the text."""
+    path, content = f"{layer.path}/{name}", data
+    while packed := _unpacked(content):
+        path, content = f"{path}/{packed[0]}", packed[1]
+        if content is None:
+            yield "packed", *layer.original(start, end), path
+            return
+    if content is not data:
+        yield Layer(content.decode("utf-8", "replace"), path, layer, [0], [(start, end)])
+
+
+def _decoded(layer: Layer, data: bytes, ends: list[int], lines: list[tuple[int, int]]) -> Layer:
+    """``data`` as text, each part of it from the line that it was decoded from.  What
+    isn't UTF-8 is replaced, so it hides nothing around it."""
+    decoder, parts, cuts, at, size = getincrementaldecoder("utf-8")("replace"), [], [], 0, 0
+    for end in ends:
+        parts.append(decoder.decode(data[at:end], end == ends[-1]))
+        cuts.append(size)
+        size += len(parts[-1])
+        at = end
+    return Layer("".join(parts), f"{layer.path}/base64", layer, cuts, list(lines))
+
+
 def _base64(layer: Layer) -> Iterator[Layer | Finding]:
-    """Each base64 stretch that holds text or an archive of text."""
+    """What each base64 stretch holds, and the content of archives in it."""
     for found in BASE64.finditer(layer.text):
-        coded = found[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data, path = base64.b64decode(coded + "=" * (-len(coded) % 4)), f"{layer.path}/base64"
-        except binascii.Error:
-            continue
-        while packed := _unpacked(data):
-            path, data = f"{path}/{packed[0]}", packed[1]
-            if data is None:
-                yield "packed", *layer.original(*found.span()), path
-                break
-        try:
-            text = (data or b"").decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if text and all(c.isprintable() or c.isspace() for c in text):
-            yield Layer(text, path, layer, [0], [found.span()])
+        lines = [m.span() for m in BASE64_LINE.finditer(layer.text, *found.span())]
+        coded = [layer.text[a:b].rstrip("=").replace("-", "+").replace("_", "/") for a, b in lines]
+        starts, whole = [0, *accumulate(map(len, coded))], "".join(coded)
+        # Lines before the first one of the code may shift it.  Four characters are
+        # decoded at a time, so there are four ways to read a stretch.
+        for shift in {start % 4: i for i, start in reversed(list(enumerate(starts[:-1])))}.values():
+            first = starts[shift]
+            part = whole[first : len(whole) - ((len(whole) - first) % 4 == 1)]
+            data = base64.b64decode(part + "=" * (-len(part) % 4))
+            ends = [min(len(data), (end - first) * 3 // 4) for end in starts[shift + 1 :]]
+            yield _decoded(layer, data, ends, lines[shift:])
+            for i in range(shift, len(lines)):
+                if (starts[i] - first) % 4 == 0:
+                    yield from _archive(layer, data[(starts[i] - first) // 4 * 3 :], lines[i][0], found.end(), "base64")
 
 
 def find_secrets(text: str) -> list[Finding]:
@@ -162,7 +187,7 @@ def find_secrets(text: str) -> list[Finding]:
         for x in inner:
             if isinstance(x, tuple):
                 found.setdefault(x[:3], x[3])
-            elif (come_from := (x.text, *x.original(0, len(x.text)))) not in seen:
+            elif x.text and (come_from := (x.text, *x.original(0, len(x.text)))) not in seen:
                 seen.add(come_from)
                 work.append(x)
     return sorted(((*place, path) for place, path in found.items()), key=lambda f: (f[1], KINDS.index(f[0]), f[2]))

@@ -13,11 +13,12 @@ import bz2
 import lzma
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from codecs import getincrementaldecoder
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from hashlib import blake2b
+from itertools import accumulate, islice
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -42,8 +43,29 @@ UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 #: Also over several lines, as mail and key files wrap it.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
-#: An archive that unpacks to more is itself reported, as "packed", and not opened.
+#: An archive that unpacks to more is itself reported, as "packed", and searched in
+#: parts of this size that overlap.
 MAX_UNPACKED = 1 << 26
+PIECE = 1 << 16
+ARCHIVES = (
+    (b"\x1f\x8b", "gzip", lambda: zlib.decompressobj(31)),
+    (b"\x78", "zlib", zlib.decompressobj),
+    (b"BZh", "bzip2", bz2.BZ2Decompressor),
+    (b"\xfd7zXZ", "xz", lzma.LZMADecompressor),
+)
+MAGIC = tuple(magic for magic, _, _ in ARCHIVES)
+
+
+def _written(escape: str) -> re.Pattern:
+    """How archives begin if their bytes are written as they are or with an escape."""
+    heads = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ")
+    plain = {b: f"|{re.escape(chr(b))}" if 32 < b < 127 else "" for head in heads for b in head}
+    return re.compile("|".join("".join(f"(?:{escape}(?i:{b:02x}){plain[b]})" for b in head) for head in heads))
+
+
+URL_ARCHIVES, URL_BYTE = _written("%"), re.compile(r"%([0-9A-Fa-f]{2})|[!-~]")
+X_ARCHIVES, X_BYTE = _written(r"\\x"), re.compile(r"""\\x([0-9A-Fa-f]{2})|\\[abfnrtv0\\'"]|[ -~]""")
+SHORT_ESCAPES = {"\\a": "\a", "\\b": "\b", "\\f": "\f", "\\n": "\n", "\\r": "\r", "\\t": "\t", "\\v": "\v", "\\0": "\0"}
 
 Finding = tuple[str, int, int, str]
 
@@ -107,34 +129,83 @@ def _unicode(escapes: str) -> str:
     return b"".join(int(u, 16).to_bytes(2, "big") for u in units).decode("utf-16-be", "replace")
 
 
-def _unpacked(data: bytes) -> tuple[str, bytes | None] | None:
-    """The kind of archive and its content, or None in its place if that is too
-    large; None if the data is no archive."""
-    for magic, name, opener in (
-        (b"\x1f\x8b", "gzip", lambda: zlib.decompressobj(31)),
-        (b"\x78", "zlib", zlib.decompressobj),
-        (b"BZh", "bzip2", bz2.BZ2Decompressor),
-        (b"\xfd7zXZ", "xz", lzma.LZMADecompressor),
-    ):
-        if data.startswith(magic):
+def _unpacked(chunks: Iterator[bytes], opener: Callable, used: list[int]) -> Iterator[bytes]:
+    """The content of an archive and of those that follow it directly, in pieces.
+    ``used`` gets the number of bytes up to the end of each."""
+    fed, rest = 0, b""
+    while True:
+        unpacker = opener()
+        while not unpacker.eof:
+            more = getattr(unpacker, "unconsumed_tail", b"")
+            if not more and getattr(unpacker, "needs_input", True):
+                more, rest = rest or next(chunks, b""), b""
+                fed += len(more)
             try:
-                content = opener().decompress(data, MAX_UNPACKED + 1)
+                piece = unpacker.decompress(more, PIECE)
             except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                continue
-            return name, content if len(content) <= MAX_UNPACKED else None
-    return None
+                return
+            if piece:
+                yield piece
+            elif not more and not unpacker.eof:
+                used.append(fed)
+                return
+        fed -= len(unpacker.unused_data)
+        used.append(fed)
+        rest = unpacker.unused_data or next(chunks, b"")
+
+
+def _archive(
+    layer: Layer, source: Callable[[], Iterator[bytes]], place: Callable[[int], tuple[int, int]], path: str, heads: tuple = ()
+) -> Iterator[Layer | Finding]:
+    """The content of the archive that ``source`` gives, if it is one, and of archives in
+    it.  ``place`` says where so many of its bytes lie in the text."""
+    head = next(source(), b"")
+    # An archive can hold itself.
+    if head in heads:
+        return
+    for magic, name, opener in ARCHIVES:
+        if not head.startswith(magic):
+            continue
+        used: list[int] = []
+        size = sum(map(len, _unpacked(source(), opener, used)))
+        if not size:
+            continue
+        span, inner = place(used[-1] if used else len(head)), f"{path}/{name}"
+        if size > MAX_UNPACKED:
+            yield "packed", *layer.original(*span), inner
+
+        def content(opener=opener) -> Iterator[bytes]:
+            return _unpacked(source(), opener, [])
+
+        held = bytearray()
+        for piece in content():
+            held += piece
+            if len(held) > MAX_UNPACKED:
+                yield Layer(held.decode("utf-8", "replace"), inner, layer, [0], [span])
+                # What lies across the edge is whole in the next part.
+                del held[: -(MAX_UNPACKED // 16)]
+        yield Layer(held.decode("utf-8", "replace"), inner, layer, [0], [span])
+        yield from _archive(layer, content, lambda _, span=span: span, inner, (*heads, head))
+
 
+def _escaped_archives(layer: Layer, starts: re.Pattern, byte: re.Pattern, name: str) -> Iterator[Layer | Finding]:
+    """The content of archives whose bytes are written with escapes."""
+    for found in starts.finditer(layer.text):
 
-def _archive(layer: Layer, data: bytes, start: int, end: int, name: str) -> Iterator[Layer | Finding]:
-    """The content of an archive that lies between two places of the text."""
-    path, content = f"{layer.path}/{name}", data
-    while packed := _unpacked(content):
-        path, content = f"{path}/{packed[0]}", packed[1]
-        if content is None:
-            yield "packed", *layer.original(start, end), path
-            return
-    if content is not data:
-        yield Layer(content.decode("utf-8", "replace"), path, layer, [0], [(start, end)])
+        def written(start=found.start()) -> Iterator[re.Match]:
+            while m := byte.match(layer.text, start):
+                yield m
+                start = m.end()
+
+        def source(written=written) -> Iterator[bytes]:
+            values = (int(m[1], 16) if m[1] else ord(SHORT_ESCAPES.get(m[0], m[0][-1])) for m in written())
+            while chunk := bytes(islice(values, 1 << 12)):
+                yield chunk
+
+        def place(n: int, start=found.start(), written=written) -> tuple[int, int]:
+            return start, next(islice(written(), n - 1, None)).end()
+
+        yield from _archive(layer, source, place, f"{layer.path}/{name}")
 
 
 def _decoded(layer: Layer, data: bytes, ends: list[int], lines: list[tuple[int, int]]) -> Layer:
@@ -162,10 +233,30 @@ def _base64(layer: Layer) -> Iterator[Layer | Finding]:
             part = whole[first : len(whole) - ((len(whole) - first) % 4 == 1)]
             data = base64.b64decode(part + "=" * (-len(part) % 4))
             ends = [min(len(data), (end - first) * 3 // 4) for end in starts[shift + 1 :]]
-            yield _decoded(layer, data, ends, lines[shift:])
             for i in range(shift, len(lines)):
-                if (starts[i] - first) % 4 == 0:
-                    yield from _archive(layer, data[(starts[i] - first) // 4 * 3 :], lines[i][0], found.end(), "base64")
+                at = (starts[i] - first) // 4 * 3
+                if (starts[i] - first) % 4 or not data.startswith(MAGIC, at):
+                    continue
+
+                def source(data=data, at=at) -> Iterator[bytes]:
+                    return (data[k : k + PIECE] for k in range(at, len(data), PIECE))
+
+                def place(n: int, i=i, at=at, ends=ends, shift=shift, lines=lines) -> tuple[int, int]:
+                    return lines[i][0], lines[shift + min(bisect_left(ends, at + n), len(ends) - 1)][1]
+
+                yield from _archive(layer, source, place, f"{layer.path}/base64")
+            yield _decoded(layer, data, ends, lines[shift:])
+
+
+def _inner(layer: Layer) -> Iterator[Layer | Finding]:
+    """All that a layer holds under one more encoding."""
+    yield from _base64(layer)
+    if "%" in layer.text:
+        yield from _escapes(layer, URL_ESCAPES, "url", _url)
+        yield from _escaped_archives(layer, URL_ARCHIVES, URL_BYTE, "url")
+    if "\\" in layer.text:
+        yield from _escapes(layer, UNICODE_ESCAPES, "unicode", _unicode)
+        yield from _escaped_archives(layer, X_ARCHIVES, X_BYTE, "unicode")
 
 
 def find_secrets(text: str) -> list[Finding]:
@@ -173,23 +264,20 @@ def find_secrets(text: str) -> list[Finding]:
     the start; the path is empty for what can be read as it stands."""
     # The same text may be encoded at several places; only one that comes from the
     # same place again has been searched.
-    found, seen, work = {}, {(text, 0, len(text))}, [Layer(text)]
+    found, seen, work = {}, set(), [iter([Layer(text)])]
     while work:
-        layer = work.pop()
-        for kind, start, end in search(layer.text):
-            place = kind, *layer.original(start, end)
-            found.setdefault(place, layer.path)
-        inner: list[Layer | Finding] = list(_base64(layer))
-        if "%" in layer.text:
-            inner += _escapes(layer, URL_ESCAPES, "url", _url)
-        if "\\" in layer.text:
-            inner += _escapes(layer, UNICODE_ESCAPES, "unicode", _unicode)
-        for x in inner:
-            if isinstance(x, tuple):
-                found.setdefault(x[:3], x[3])
-            elif x.text and (come_from := (x.text, *x.original(0, len(x.text)))) not in seen:
+        x = next(work[-1], None)
+        if x is None:
+            work.pop()
+        elif isinstance(x, tuple):
+            found.setdefault(x[:3], x[3])
+        elif x.text:
+            digest = blake2b(x.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            if (come_from := (digest, *x.original(0, len(x.text)))) not in seen:
                 seen.add(come_from)
-                work.append(x)
+                for kind, start, end in search(x.text):
+                    found.setdefault((kind, *x.original(start, end)), x.path)
+                work.append(_inner(x))
     return sorted(((*place, path) for place, path in found.items()), key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 

@@ -21,6 +21,7 @@ from feedstream.llm.bit_filter import parted
 from feedstream.llm.tables import numbered, saved
 
 MIN_WORDS = 10
+WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _ranked(suffixes: DataFrame, by: list[str], keep: list[str], name: str) -> DataFrame:
@@ -60,14 +61,14 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     A run is a stretch of lines that repeats earlier text, in the same or
     another document, without a break; runs of fewer than ``min_words`` words
     stay.  "Earlier" is table order: the first copy stays whole.  Lines are
-    compared without spaces around them.  Blank lines are passed over: those
+    compared without white space around them.  Blank lines are passed over: those
     inside a run go with it, others stay.  Returns ``row`` (a number unique to each row), ``doc`` (the row's
     columns as they were), ``text`` (what is left; null for null) and
     ``n_lines`` and ``n_deleted`` (lines that aren't blank).
     """
     table = numbered(docs)
     split = F.transform(
-        F.split(F.col("doc.text"), "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))
+        F.split(F.col("doc.text"), "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line, F.lit(WHITE)).alias("line"))
     )
     # A document's lines leave the generator one after another, so the suffix
     # that starts n lines later has a number larger by n.
@@ -117,7 +118,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     left = F.transform(F.array(old), lambda o: F.array_join(
         F.flatten(F.transform(gaps, lambda g: F.slice(o, g["last"] + 2, g["first"] - g["last"] - 1))), "\n"
     )).getItem(0)
-    n_lines = F.size(F.filter(old, lambda x: F.trim(x) != ""))
+    n_lines = F.size(F.filter(old, lambda x: F.trim(x, F.lit(WHITE)) != ""))
     suspects, whole = parted(table, "row", cuts)
     nothing = [F.lit(None).cast(cuts.schema[c].dataType).alias(c) for c in ("cuts", "n_deleted")]
     return whole.select("*", *nothing).unionByName(suspects.join(cuts.hint("merge"), "row", "left")).select(

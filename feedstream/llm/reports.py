@@ -16,6 +16,7 @@ from feedstream.llm.line_runs import without_repeated_lines
 from feedstream.llm.near_copies import near_copies
 from feedstream.llm.piece_counts import piece_counts
 from feedstream.llm.quality import REJECT_BELOW, fold, learn_quality, quality_score
+from feedstream.llm.repeated_bytes import without_repeated_bytes
 from feedstream.llm.secrets import secret_spans
 from feedstream.llm.tables import numbered
 from feedstream.llm.vocabulary import tokenizer_file
@@ -123,3 +124,15 @@ def piece_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and greedy word pieces of each document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return piece_counts(docs, _tokenizer()).select("doc.doc_id", "n_words", "n_pieces")
+
+
+def repeated_byte_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that lie in strings of 200 bytes found anywhere else, and
+    what is left without them."""
+    return without_repeated_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc.doc_id",
+        F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

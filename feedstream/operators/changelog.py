@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from feedstream.functions.codec import int64_from_bytes, utf8_text
 from feedstream.functions.order import order_key, order_offset, order_partition
-from feedstream.operators.ordered import DEFAULT_OFFSET_BUCKET, offset_bucket, with_previous
+from feedstream.operators.ordered import DEFAULT_OFFSET_BUCKET, offset_bucket, running_max_before, with_previous
+
+# Width of the time ranges that an as-of join works in, in microseconds.
+TEN_MINUTES = 600_000_000
 
 
 def decode_changelog(records: DataFrame) -> DataFrame:
@@ -66,6 +69,25 @@ def latest_values_as_of(changes: DataFrame, cutoff) -> DataFrame:
     return latest_values(changes.where(F.col("timestamp") <= F.lit(cutoff).cast("timestamp")))
 
 
+def with_published_value(records: DataFrame, changes: DataFrame, bucket_us: int = TEN_MINUTES) -> DataFrame:
+    """Add ``published``: what the latest-value table held for the record's ``key`` at its
+    ``timestamp``; NULL for a key that was deleted or not there yet.
+
+    Only changes written by then count, and of those the one with the largest
+    offset decides, ties by partition.  So this is a running maximum over time, not
+    a lookup of the last change before.  Records and changes of a key are merged
+    in time order, and ranges of ``bucket_us`` spread a hot key over many tasks.
+    """
+    # Changes come before records of the same microsecond.
+    at = 2 * F.unix_micros("timestamp")
+    change = F.struct(order_key().alias("order"), "value")
+    merged = records.select("key", (at + 1).alias("_at"), F.struct("*").alias("_record")).unionByName(
+        changes.select("key", at.alias("_at"), change.alias("_change")), allowMissingColumns=True
+    )
+    seen = running_max_before(merged, ["key"], "_at", F.expr(f"_at div {2 * bucket_us}"), "_change", "_latest")
+    return seen.where(F.col("_record").isNotNull()).select("_record.*", F.col("_latest.value").alias("published"))
+
+
 def tombstones(changes: DataFrame) -> DataFrame:
     """Keys whose latest record deletes them: ``key``, ``partition``, ``offset`` of
     the delete and ``last_value``, the latest non-NULL value before it."""

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstream.functions.json import bind, is_json_string, string_at, with_strict_json
+from feedstream.functions.time import hour_start
+from feedstream.operators.ordered import offset_bucket, running_count
 from feedstream.schemas import POST_FIELDS
 
 OK = "ok"
@@ -80,6 +82,62 @@ def listing_posts(polls: DataFrame, keep=("poll_id", "pos")) -> DataFrame:
     return project_posts(children, keep=keep)
 
 
+def posts_by_poll(polls: DataFrame) -> DataFrame:
+    """Usable polls with ``posts``, an array of each post's ``pos`` and ``url``: ``poll_id``,
+    ``fetched_at``, ``posts``.  A small table to keep when listings are needed twice."""
+    children = F.transform("children", lambda c, i: F.struct(i.alias("pos"), c.alias("child")))
+    posts = F.filter(children, lambda c: is_post(c["child"]))
+    urls = F.transform(posts, lambda c: F.struct(c["pos"].alias("pos"), string_at(c["child"], "$.data.url").alias("url")))
+    return parse_listings(polls).where(F.col("status") == OK).select("poll_id", "fetched_at", urls.alias("posts"))
+
+
+def new_posts(polls: DataFrame) -> DataFrame:
+    """Per poll of ``posts_by_poll``: its ``posts`` and ``new_posts``, those whose url no
+    earlier poll or position showed."""
+    slot = F.lit(2147483648)  # 2^31 positions for each poll
+    order = F.col("poll_id").cast("decimal(20,0)") * slot.cast("decimal(11,0)") + F.col("pos")
+    first = polls.select("poll_id", F.inline("posts")).groupBy("url").agg(F.min(order.cast("decimal(38,0)")).alias("_first"))
+    # A row for each poll and one for each url, so that one aggregate counts both.
+    counts = polls.select("poll_id", F.size("posts").cast("bigint").alias("posts"), F.lit(0).alias("_new")).unionByName(
+        first.select(F.floor(F.col("_first") / slot).cast("bigint").alias("poll_id"), F.lit(0).alias("posts"), F.lit(1).alias("_new"))
+    )
+    return counts.groupBy("poll_id").agg(F.sum("posts").alias("posts"), F.sum("_new").alias("new_posts"))
+
+
+def listing_stays(polls: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Runs of consecutive polls that hold a url, from the polls of ``posts_by_poll``.
+
+    Polls are ordered by fetch time, ties by id.  Columns: ``url``, ``stay`` (1, 2, ... in
+    time order), ``first_poll_id``, ``last_poll_id``, ``entered_at``, ``last_seen_at``, ``polls`` and
+    ``best_pos``.  Polls are numbered hour by hour and the polls of a url in ranges of
+    ``bucket_width``, so neither all polls nor a url that never leaves fill one task.
+    """
+    poll = F.struct("_poll", "poll_id", "fetched_at")
+    numbered = running_count(polls, [], ["fetched_at", "poll_id"], hour_start("fetched_at"), "_poll")
+    held = numbered.select("_poll", poll.alias("_at"), F.inline("posts")).groupBy("url", "_poll").agg(
+        F.min("_at").alias("_at"), F.min("pos").alias("pos")
+    )
+    # Consecutive polls are as far apart as their places among the url's polls.
+    placed = running_count(held, ["url"], ["_poll"], offset_bucket("_poll", bucket_width), "_place")
+    runs = placed.groupBy("url", F.col("_poll") - F.col("_place")).agg(
+        F.min("_poll").alias("_first"),
+        F.min("_at").alias("_entered"),
+        F.max("_at").alias("_left"),
+        F.count(F.lit(1)).alias("polls"),
+        F.min("pos").alias("best_pos"),
+    )
+    return running_count(runs, ["url"], ["_first"], offset_bucket("_first", bucket_width), "stay").select(
+        "url",
+        F.col("stay").cast("int").alias("stay"),
+        F.col("_entered.poll_id").alias("first_poll_id"),
+        F.col("_left.poll_id").alias("last_poll_id"),
+        F.col("_entered.fetched_at").alias("entered_at"),
+        F.col("_left.fetched_at").alias("last_seen_at"),
+        "polls",
+        "best_pos",
+    )
+
+
 def rejects_of(parsed: DataFrame) -> DataFrame:
     """Quarantine rows of parsed listings in one pass over them.
 

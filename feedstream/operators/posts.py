@@ -9,7 +9,7 @@ or text that is not strict JSON, is ``bad_json``; other invalid values are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstream.functions.codec import utf8_text
@@ -52,6 +52,40 @@ def post_rejects(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     return classify_values(records).where(F.col("reason").isNotNull()).select(*keep, "reason", "raw")
 
 
+def undelivered_posts(listed: DataFrame, delivered: DataFrame, fields=POST_FIELDS) -> DataFrame:
+    """Posts that ``delivered`` holds fewer times than ``listed``: the post ``fields``, and how
+    often each side has them.  Both sides go through one aggregate, without a join."""
+    both = listed.select(*fields, F.lit(1).alias("_l"), F.lit(0).alias("_d")).unionByName(
+        delivered.select(*fields, F.lit(0).alias("_l"), F.lit(1).alias("_d"))
+    )
+    counts = both.groupBy(*fields).agg(F.sum("_l").alias("listed"), F.sum("_d").alias("delivered"))
+    return counts.where(F.col("delivered") < F.col("listed"))
+
+
+def distinctive_terms(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` terms that most set each subreddit's titles apart.
+
+    A term is a run of letters, marks and numbers of the lower-cased title.  It scores the
+    number of the subreddit's posts (distinct urls) with it, times the logarithm of all
+    subreddits over those that use it.  Equal scores are ranked by term.  Columns:
+    ``subreddit``, ``rank``, ``term``, ``posts``, ``subreddits``, ``score``.
+    """
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    used = posts.select("subreddit", "url", F.explode(terms).alias("term")).distinct()
+    per_subreddit = used.groupBy("subreddit", "term").agg(F.count(F.lit(1)).alias("posts"))
+    spread = per_subreddit.groupBy("term").agg(F.count(F.lit(1)).alias("subreddits"))
+    total = posts.agg(F.count_distinct("subreddit")).scalar()
+    score = F.col("posts") * F.ln(total / F.col("subreddits"))
+    best = Window.partitionBy("subreddit").orderBy(F.desc("score"), "term")
+    return (
+        per_subreddit.join(spread, "term")
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("subreddit", "rank", "term", "posts", "subreddits", "score")
+    )
+
+
 def validate_posts(records: DataFrame, on_error: str = "quarantine", keep=("partition", "offset")):
     """Split records into (valid posts, rejects).
 

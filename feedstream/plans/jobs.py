@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from feedstream.functions.codec import int64_to_bytes, utf8_text
 from feedstream.operators import changelog as C
 from feedstream.operators import records as R
+from feedstream.operators.posts import classify_values
 from feedstream.schemas import COUNT_TOPIC, COUNTER_TOPIC, POST_TOPIC
 from feedstream.session import run_folder
 from feedstream.sources.lines import read_lines
 from feedstream.sources.tables import read_table, table_path
-from feedstream.sources.topics import Topic
+from feedstream.sources.topics import Topic, key_partition
 from feedstream.streaming import await_all
 from feedstream.streaming.consumers import (
     start_change_feed,
@@ -232,29 +233,63 @@ def encode_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 SOURCE_PARTITION_BITS = 10
 
 
+def with_source_position(written: DataFrame) -> DataFrame:
+    """Republished records with the position that their offsets came from."""
+    return written.withColumns(
+        {
+            "source_partition": F.col("offset").bitwiseAND(F.lit((1 << SOURCE_PARTITION_BITS) - 1)).cast("int"),
+            "source_offset": F.shiftright("offset", SOURCE_PARTITION_BITS),
+        }
+    )
+
+
 def directed_partition_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every counter record into partition 0 of a target topic and
     return the written records with their source position."""
     root = run_folder(spark, "directed_partition_write")
     source = R.distinct_records(read_table(spark, tables_dir, "counter_records"), "timestamp", "key", "value")
-    guard = F.when(
-        (F.col("partition") < F.lit(1 << SOURCE_PARTITION_BITS)) & (F.col("offset") < F.lit(1 << 52)),
-        F.shiftleft("offset", SOURCE_PARTITION_BITS) + F.col("partition"),
-    ).otherwise(F.raise_error(F.lit("source position does not fit a target offset")).cast("bigint"))
     target = Topic(COUNTER_TOPIC, path=f"{root}/target")
     target.write(
         source.select(
-            "key", "value", "timestamp", F.lit(0).alias("partition"), guard.alias("offset")
+            "key", "value", "timestamp", F.lit(0).alias("partition"), target_offset().alias("offset")
         ),
         producer_options={"kafka.acks": "all", "kafka.retries": "0"},
     )
-    written = target.read(spark)
-    return written.select(
-        F.col("offset").bitwiseAND(F.lit((1 << SOURCE_PARTITION_BITS) - 1)).cast("int").alias("source_partition"),
-        F.shiftright("offset", SOURCE_PARTITION_BITS).alias("source_offset"),
-        "partition",
-        "key",
-        "value",
+    return with_source_position(target.read(spark)).select("source_partition", "source_offset", "partition", "key", "value")
+
+
+def target_offset(offset: str = "offset", partition: str = "partition"):
+    """Offset of a republished record: larger source offsets of a partition give larger
+    ones, and no two records of a topic share one."""
+    fits = (F.col(partition) < F.lit(1 << SOURCE_PARTITION_BITS)) & (F.col(offset) < F.lit(1 << 52))
+    return F.when(fits, F.shiftleft(offset, SOURCE_PARTITION_BITS) + F.col(partition)).otherwise(
+        F.raise_error(F.lit("source position does not fit a target offset")).cast("bigint")
+    )
+
+
+def rekey_post_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republish the post topic keyed by the subreddit in each value, so that every key lies
+    in one partition, and return the written records with their source position.
+
+    Records without a valid post keep their key; those without a key are spread by their
+    position.  Offsets follow from source positions, so no key is sorted or numbered.
+    """
+    root = run_folder(spark, "rekey_post_topic")
+    source = R.distinct_records(read_table(spark, tables_dir, "post_records"), "timestamp", "key", "value")
+    target = Topic(POST_TOPIC, path=f"{root}/post_topic")
+    key = F.coalesce(F.col("subreddit").cast("binary"), "key")
+    spread = F.coalesce(key, F.concat_ws(":", "partition", "offset").cast("binary"))
+    target.write(
+        classify_values(source).select(
+            key.alias("key"),
+            "value",
+            "timestamp",
+            key_partition(spread, target.partitions).alias("partition"),
+            target_offset().alias("offset"),
+        )
+    )
+    return with_source_position(target.read(spark)).select(
+        "source_partition", "source_offset", "partition", "offset", "key", "value"
     )
 
 
@@ -277,6 +312,7 @@ __all__ = [
     "listing_ingest_strict",
     "post_card_consumer",
     "post_count_stream",
+    "rekey_post_topic",
     "record_trace_lines",
     "stream_count_updates",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedstream.functions.time import hour_start, utc_date
 from feedstream.operators import listings as L
 from feedstream.operators.ordered import with_previous
+from feedstream.session import kept
 from feedstream.sources.tables import read_table
 
 
@@ -19,6 +20,11 @@ def _posts(spark: SparkSession, tables_dir: str, keep=("poll_id", "pos")) -> Dat
     return L.listing_posts(_polls(spark, tables_dir), keep=keep)
 
 
+def _kept_posts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Positions and urls of each usable poll, written down so that no listing is parsed twice."""
+    return kept(L.posts_by_poll(_polls(spark, tables_dir)), name)
+
+
 def posts_per_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sightings of valid posts per subreddit across all landed listings.
 
@@ -108,25 +114,14 @@ def post_rank_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_posts_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per usable poll: posts, and posts whose url no earlier poll or position showed.
+    """Per usable poll: posts, and posts whose url no earlier poll or position showed."""
+    return L.new_posts(_kept_posts(spark, tables_dir, "new_posts_per_poll"))
 
-    Posts per poll are counted inside each listing row; the first sighting of
-    each url is a hash aggregate on one DECIMAL sort key (poll_id, pos), and
-    the first sightings per poll are joined back to the usable polls.
-    """
-    polls = L.parse_listings(_polls(spark, tables_dir)).where(F.col("status") == L.OK)
-    per_poll = polls.select(
-        "poll_id", F.size(F.filter("children", lambda c: L.is_post(c))).cast("bigint").alias("posts")
-    )
-    posts = L.project_posts(L.explode_children(polls), keep=("poll_id", "pos"))
-    first_key = (F.col("poll_id").cast("decimal(20,0)") * F.lit(2147483648).cast("decimal(11,0)")) + F.col("pos")
-    firsts = posts.groupBy("url").agg(F.min(first_key.cast("decimal(38,0)")).alias("_first"))
-    new_per_poll = firsts.groupBy(F.floor(F.col("_first") / F.lit(2147483648)).cast("bigint").alias("poll_id")).agg(
-        F.count(F.lit(1)).alias("new_posts")
-    )
-    return per_poll.join(new_per_poll, "poll_id", "left").select(
-        "poll_id", "posts", F.coalesce("new_posts", F.lit(0)).cast("bigint").alias("new_posts")
-    )
+
+def post_listing_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each post entered the listings, when it was last there, how high it stood,
+    and whether it came back: one row per url and stay."""
+    return L.listing_stays(_kept_posts(spark, tables_dir, "post_listing_stays"))
 
 
 def poll_gaps(spark: SparkSession, tables_dir: str, gap_us: int = 1_800_000_000) -> DataFrame:

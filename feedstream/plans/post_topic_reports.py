@@ -15,10 +15,12 @@ from feedstream.functions.codec import utf8_text
 from feedstream.functions.order import order_key
 from feedstream.functions.render import trace_line
 from feedstream.functions.time import hour_start
+from feedstream.operators import changelog as C
 from feedstream.operators import posts as P
 from feedstream.operators import records as R
 from feedstream.operators import topics as T
 from feedstream.schemas import POST_TOPIC
+from feedstream.session import kept
 from feedstream.sources.tables import read_table, table_path
 from feedstream.sources.topics import Topic
 
@@ -133,6 +135,22 @@ def latest_post_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("key", "_p.partition", "_p.offset", "_p.title", "_p.subreddit", "_p.url")
 
 
+def posts_with_published_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every counted record with the count that was published for its key when it was
+    written: ``partition``, ``offset``, ``key``, ``published_count``."""
+    records = R.counted_records(_records(spark, tables_dir), "timestamp")
+    changes = C.decode_changelog(read_table(spark, tables_dir, "count_changelog"))
+    return C.with_published_value(records, changes).select(
+        "partition", "offset", "key", F.col("published").alias("published_count")
+    )
+
+
+def subreddit_title_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms that most set each subreddit's post titles apart from the others'."""
+    records = _records(spark, tables_dir).select("partition", "offset", "value")
+    return P.distinctive_terms(kept(P.decode_posts(records, keep=()), "subreddit_title_terms"), k)
+
+
 def trace_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One trace line per record, NULL keys and values included (batch rendering)."""
     rows = R.decode_records(R.distinct_records(_records(spark, tables_dir), "key", "value"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedstream.operators import listings as L
 from feedstream.operators import posts as P
 from feedstream.operators import topics as T
+from feedstream.operators.records import distinct_records
 from feedstream.sources.tables import read_table
 
 TOPIC_TABLES = ("post_records", "count_changelog", "counter_records")
@@ -44,6 +45,14 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.unionByName(post).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
+def undelivered_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed posts that the post topic holds fewer times than they were listed: ``title``,
+    ``subreddit``, ``url``, ``listed``, ``delivered``."""
+    listed = L.listing_posts(read_table(spark, tables_dir, "listing_polls"))
+    records = distinct_records(read_table(spark, tables_dir, "post_records"), "value")
+    return P.undelivered_posts(listed, P.decode_posts(records))
+
+
 # Reference SQL (DuckDB dialect, the landed tables as views named after them).
 _ALL_TOPICS = """
   SELECT topic, "partition", "offset", "timestamp", key, value FROM post_records

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import unicodedata
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -574,3 +575,77 @@ def normalize_rows(rows):
 def r_repeated_poll_bodies(d):
     ps = sorted(load(d, "listing_polls"), key=lambda p: (p["fetched_at"], p["poll_id"]))
     return [(b["poll_id"], a["poll_id"], b["fetched_at"]) for a, b in zip(ps, ps[1:]) if a["body"] == b["body"]]
+
+
+def r_posts_with_published_count(d):
+    log = by_key_in_order(changes(d))
+    out = []
+    for r in counted(d):
+        key = dec(r["key"])
+        seen = [c for c in log[key] if c["timestamp"] <= r["timestamp"]]
+        out.append((r["partition"], r["offset"], key, seen[-1]["value"] if seen else None))
+    return out
+
+
+def r_post_listing_stays(d):
+    usable = sorted(
+        (p["fetched_at"], p["poll_id"], parse_poll(p["body"])[1]) for p in load(d, "listing_polls") if parse_poll(p["body"])[0] == "ok"
+    )
+    runs, stays = {}, Counter()
+    out = []
+    for fetched_at, poll_id, children in usable:
+        held = {}
+        for i, c in enumerate(children):
+            if is_post_child(c):
+                held.setdefault(c["data"]["url"], i)
+        out += [(u, *runs.pop(u)) for u in set(runs) - set(held)]
+        for url, pos in held.items():
+            if url in runs:
+                stay, first, _, entered, _, n, best = runs[url]
+                runs[url] = (stay, first, poll_id, entered, fetched_at, n + 1, min(best, pos))
+            else:
+                stays[url] += 1
+                runs[url] = (stays[url], poll_id, poll_id, fetched_at, fetched_at, 1, pos)
+    return out + [(u, *run) for u, run in runs.items()]
+
+
+def r_undelivered_posts(d):
+    listed = Counter(tuple(p[f] for f in FIELDS) for p in posts(d))
+    values = (post_value(dec(r["value"])) for r in distinct(load(d, "post_records")))
+    delivered = Counter(tuple(doc[f] for f in FIELDS) for reason, doc in values if reason is None)
+    return [(*post, n, delivered[post]) for post, n in listed.items() if delivered[post] < n]
+
+
+def r_subreddit_title_terms(d):
+    urls = defaultdict(set)
+    subreddits = set()
+    for r in distinct(load(d, "post_records")):
+        reason, doc = post_value(dec(r["value"]))
+        if reason is None:
+            subreddits.add(doc["subreddit"])
+            title = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in doc["title"].lower())
+            for term in title.split(" "):
+                if term:
+                    urls[doc["subreddit"], term].add(doc["url"])
+    spread = Counter(term for _, term in urls)
+    ranked = defaultdict(list)
+    for (subreddit, term), found in urls.items():
+        ranked[subreddit].append((-len(found) * math.log(len(subreddits) / spread[term]), term, len(found), spread[term]))
+    return [
+        (subreddit, rank, term, n, s, -score)
+        for subreddit, terms in ranked.items()
+        for rank, (score, term, n, s) in enumerate(sorted(terms)[:10], 1)
+    ]
+
+
+def lost_numbers(numbers):
+    """Ranges with the same loss, number by number."""
+    received, out = Counter(numbers), []
+    for n in range(max(received, default=0), 0, -1):
+        sent = max(received[m] for m in received if m >= n)
+        lost = sent - received[n]
+        if lost and out and out[-1][0] == n + 1 and out[-1][2] == lost:
+            out[-1] = (n, out[-1][1], lost)
+        elif lost:
+            out.append((n, n, lost))
+    return out

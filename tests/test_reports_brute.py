@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from feedstream.plans import changelog_reports, counter_reports, listing_reports, post_topic_reports
+from feedstream.plans import changelog_reports, counter_reports, listing_reports, post_topic_reports, topic_health
 from tests import brute
 from tests.conftest import data_dir
 
@@ -48,6 +48,10 @@ CASES = [
     (changelog_reports.count_change_stats, brute.r_count_change_stats),
     (changelog_reports.changelog_recount_diff, brute.r_changelog_recount_diff),
     (changelog_reports.count_change_lines, brute.r_count_change_lines),
+    (listing_reports.post_listing_stays, brute.r_post_listing_stays),
+    (post_topic_reports.posts_with_published_count, brute.r_posts_with_published_count),
+    (post_topic_reports.subreddit_title_terms, brute.r_subreddit_title_terms),
+    (topic_health.undelivered_posts, brute.r_undelivered_posts),
     (counter_reports.counter_lines, brute.r_counter_lines),
     (counter_reports.counter_stray_records, brute.r_counter_stray_records),
 ]

@@ -1,7 +1,7 @@
 """Command line: run a report or job, or the continuous feed.
 
     python -m feedstream list
-    python -m feedstream run REPORT --tables DIR [--out PATH] [--show N]
+    python -m feedstream run REPORT --tables DIR [--out PATH [--lines]] [--show N]
     python -m feedstream feed --listings DIR --root DIR [--trigger "10 seconds"]
 
 Writes go under the session's ``spark.checkpoint.dir`` (``--checkpoint-dir``
@@ -15,6 +15,7 @@ import sys
 
 from feedstream.plans.catalog import reports
 from feedstream.session import build_session
+from feedstream.sources.lines import write_lines
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("report")
     run.add_argument("--tables", required=True, help="folder holding the landed tables")
     run.add_argument("--out", help="write the result as Parquet here")
+    run.add_argument("--lines", action="store_true", help="write the bare text of a report of lines, not Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     feed = sub.add_parser("feed", help="run ingest, count and table queries until stopped")
     feed.add_argument("--listings", required=True, help="folder of landed listing polls (Parquet)")
@@ -47,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"unknown report {args.report!r}; see 'list'", file=sys.stderr)
             return 2
         df = catalog[args.report](spark, args.tables)
-        if args.out:
+        if args.out and args.lines:
+            write_lines(df, args.out)
+        elif args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(args.show, truncate=False)

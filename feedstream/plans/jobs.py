@@ -30,6 +30,7 @@ from feedstream.streaming.consumers import (
 )
 from feedstream.streaming.counting import changelog_records, read_count_updates, start_count_updates, start_post_count
 from feedstream.streaming.ingest import POS_BITS, ingest_frames, read_quarantine, start_listing_ingest
+from feedstream.streaming.positions import read_posts, start_post_reader
 from feedstream.streaming.tables import read_table_version, start_count_table
 
 
@@ -293,6 +294,16 @@ def rekey_post_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def post_consumer_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart the post consumer at its committed positions, or at the topic's end where it
+    has none, and return the posts it then reads."""
+    root = run_folder(spark, "post_consumer_resume")
+    topic = landed_topic(tables_dir, "post_records", POST_TOPIC)
+    commits = read_table(spark, tables_dir, "consumer_commits")
+    await_all([start_post_reader(spark, topic, commits, f"{root}/posts", f"{root}/commits", f"{root}/checkpoint")])
+    return read_posts(spark, f"{root}/posts")
+
+
 def read_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine written by an ingest run under ``root``."""
     return read_quarantine(spark, f"{root}/quarantine")
@@ -311,6 +322,7 @@ __all__ = [
     "listing_ingest",
     "listing_ingest_strict",
     "post_card_consumer",
+    "post_consumer_resume",
     "post_count_stream",
     "rekey_post_topic",
     "record_trace_lines",

@@ -1,6 +1,6 @@
 """Rendered lines on disk.
 
-Each line is stored as one JSON object ``{"partition", "offset", "line"}`` per
+Jobs store each line as one JSON object ``{"partition", "offset", "line"}`` per
 text line.  JSON escaping keeps multi-line cards and values that hold newlines
 in one record, so any line-based reader gets them back whole.
 """
@@ -19,17 +19,10 @@ LINES = T.StructType(
 )
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "append", fmt: str = "json") -> None:
-    """Batch write of ``partition``, ``offset``, ``line`` rows.
-
-    ``fmt="json"`` keeps each line whole; ``fmt="text"`` writes the bare lines,
-    which suits single-line renderings only (a line holding a newline would
-    read back as two).
-    """
-    if fmt == "text":
-        lines.select("line").write.mode(mode).text(path)
-    else:
-        lines.select("partition", "offset", "line").write.mode(mode).json(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Batch write of the bare text of ``line`` to a new folder, for people and text tools.
+    A line that holds line feeds becomes several."""
+    lines.select("line").write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

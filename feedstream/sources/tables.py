@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedstream.schemas import TABLE_SCHEMAS
 
 
+#: Bytes of files that a micro-batch takes, so that no job holds a whole topic at once.
+BATCH_BYTES = 1 << 30
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` under ``tables_dir`` (``<dir>/<name>.parquet``)."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -32,13 +36,16 @@ def stream_parquet(
     A folder is watched for new files.  A single file is read through its
     parent folder with a file-name filter, because the file source watches
     folders only.  ``recursive`` reads every file below the folder without
-    inferring partition columns from sub-folder names.
+    inferring partition columns from sub-folder names.  A batch takes about
+    ``BATCH_BYTES``, or so many files if a number is given.
     """
     reader = spark.readStream.schema(schema)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if _is_file(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(parent or "/")

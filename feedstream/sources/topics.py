@@ -41,6 +41,17 @@ def as_bytes(c: Column, dtype: str) -> Column:
     return c if dtype == "binary" else utf8_bytes(c.cast("string"))
 
 
+def in_send_order(records: DataFrame) -> DataFrame:
+    """Records as the Kafka sink takes them.  With an ``offset``, all records of a target
+    partition, or of a key, are sent by one task and in order: the broker numbers
+    records as they come."""
+    cols = [c for c in ("key", "value", "partition") if c in records.columns]
+    if "offset" in records.columns:
+        together = "partition" if "partition" in records.columns else "key"
+        records = records.repartition(together).sortWithinPartitions(together, "offset")
+    return records.select(*cols)
+
+
 @dataclass(frozen=True)
 class Topic:
     """A topic by name, on the Parquet transport (``path``) or on Kafka (``kafka`` options)."""
@@ -76,13 +87,23 @@ class Topic:
 
         Partitions without a start position are read from the earliest record.
         """
-        if not isinstance(starting_offsets, Mapping):
+        if starting_offsets == "earliest":
             return rows
+        if not isinstance(starting_offsets, Mapping):
+            raise ValueError(f"{starting_offsets!r} needs positions here: those of end(), kept for restarts")
         start = F.lit(None).cast("bigint")
         for p, o in starting_offsets.items():
             start = F.when(F.col("partition") == F.lit(int(p)), F.lit(int(o))).otherwise(start)
         return rows.where(start.isNull() | (F.col("offset") >= start))
 
+    def end(self, spark: SparkSession) -> dict[int, int]:
+        """The position behind the newest record of each partition."""
+        if self.path is None:
+            return dict.fromkeys(range(self.partitions), -1)  # Kafka's sign for its end
+        self.create(spark)
+        newest = self.read(spark).groupBy("partition").agg(F.max("offset") + 1)
+        return dict(newest.collect())  # one row for each partition
+
     def read(self, spark: SparkSession, starting_offsets="earliest") -> DataFrame:
         """Batch read of the topic as envelope rows, from the earliest record or
         from ``starting_offsets`` = {partition: offset}."""
@@ -142,14 +163,14 @@ class Topic:
 
         On Kafka, ``producer_options`` pass through as ``kafka.*`` settings
         (for example ``{"kafka.acks": "all"}``); a failed send fails the task.
+        Records with an ``offset`` are sent in its order within each partition.
         """
         if self.path is not None:
             rows = self.envelope(records)
             rows.sortWithinPartitions("partition", "offset").write.mode("append").parquet(self.path)
             return
-        cols = [c for c in ("key", "value", "partition") if c in records.columns]
         (
-            records.select(*cols)
+            in_send_order(records)
             .write.format("kafka")
             .option("topic", self.name)
             .options(**self.kafka)

@@ -20,6 +20,7 @@ from feedstream.operators.posts import classify_values
 from feedstream.schemas import COUNT_TABLE_LABEL
 from feedstream.sources.topics import Topic
 from feedstream.streaming.counting import dedupe_records
+from feedstream.streaming.positions import start_offsets
 from feedstream.streaming.runner import start, write_batch
 
 HOUR = "1 hour"
@@ -42,14 +43,16 @@ def start_post_cards(
     checkpoint: str,
     group: str = "reddit-consumer-group",
     trigger: dict | None = None,
+    starting_offsets="earliest",
 ):
     """Render every valid post as a five-line card; quarantine the other records.
 
     Cards go to ``cards_path`` as lines; rejects (``partition``, ``offset``,
     ``reason``, ``raw``) to ``quarantine_path``.  ``group`` names the consumer
-    position kept in ``checkpoint``.
+    position kept in ``checkpoint``.  With ``starting_offsets="latest"`` only records
+    that land after the first start are read.
     """
-    records = post_topic.read_stream(spark).select("partition", "offset", "value")
+    records = post_topic.read_stream(spark, start_offsets(spark, post_topic, starting_offsets, checkpoint)).select("partition", "offset", "value")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         classified = classify_values(batch).persist()
@@ -96,9 +99,11 @@ def start_record_tail(
     checkpoint: str,
     name: str = "group1",
     trigger: dict | None = None,
+    starting_offsets="earliest",
 ):
-    """Render every record of a topic as one metadata line."""
-    records = topic.read_stream(spark)
+    """Render every record of a topic as one metadata line, or with
+    ``starting_offsets="latest"`` every record that lands after the first start."""
+    records = topic.read_stream(spark, start_offsets(spark, topic, starting_offsets, checkpoint))
     lines = records.select(
         "partition",
         "offset",

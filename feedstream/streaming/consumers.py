@@ -19,9 +19,9 @@ from feedstream.operators.changelog import decode_changelog
 from feedstream.operators.posts import classify_values
 from feedstream.schemas import COUNT_TABLE_LABEL
 from feedstream.sources.topics import Topic
-from feedstream.streaming.counting import dedupe_records
 from feedstream.streaming.positions import start_offsets
 from feedstream.streaming.runner import start, write_batch
+from feedstream.streaming.seen import first_copies
 
 HOUR = "1 hour"
 
@@ -126,7 +126,7 @@ def start_dedupe(
     Copies that arrive in later batches are dropped too: the positions seen
     so far are kept in the query's state.
     """
-    records = dedupe_records(topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
+    records = first_copies(topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
     writer = records.writeStream.format("parquet").option("path", output_path)
     return start(writer, name, checkpoint, _trigger(trigger))
 

@@ -9,8 +9,8 @@ Two named queries read the post topic from its earliest record:
   to the count changelog topic as an 8-byte big-endian value.
 
 The count query drops landed copies of a record by (partition, offset) with
-streaming deduplication state, so a record counts once however often it is
-landed and whichever batch its copies arrive in.  A Kafka source delivers
+one bit of state each, so a record counts once however often it is landed and
+whichever batch its copies arrive in.  A Kafka source delivers
 each offset once, so ``dedupe=False`` saves that state there.  The trace query
 keeps no state: copies give equal lines, which ``read_lines`` returns once.
 
@@ -29,6 +29,7 @@ from feedstream.functions.render import trace_line
 from feedstream.operators.ordered import running_count
 from feedstream.sources.topics import Topic, key_partition
 from feedstream.streaming.runner import start, write_batch
+from feedstream.streaming.seen import first_copies
 
 COUNT_STATE_NAME = "reddit-post-count"
 
@@ -58,13 +59,11 @@ def read_count_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select(F.col("key.key").alias("key"), F.col("value.count").alias("count"))
 
 
-def dedupe_records(records: DataFrame) -> DataFrame:
-    """Drop landed copies: one row per (partition, offset) of a single topic.
-
-    The deduplication state holds one small key per record seen, so its key
-    leaves out the topic name, which is the same for every record of a stream.
-    """
-    return records.dropDuplicates(["partition", "offset"])
+def records_to_count(records: DataFrame) -> DataFrame:
+    """One row for each landed record, with what the count looks at: its key, and whether
+    it has a value, which is empty then."""
+    value = F.when(F.col("value").isNotNull(), F.lit(b""))
+    return first_copies(records.select("partition", "offset", "key", value.alias("value")))
 
 
 def running_counts(records: DataFrame) -> DataFrame:
@@ -131,7 +130,7 @@ def start_post_count(
         writer = lines.writeStream.format("json").option("path", trace_path)
         queries.append(start(writer, f"{name}-trace", f"{checkpoint}/trace", trigger))
     source = post_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
-    source = tap_metrics(dedupe_records(source) if dedupe else source, name)
+    source = tap_metrics(records_to_count(source) if dedupe else source, name)
     writer = running_counts(source).writeStream.outputMode("update").foreachBatch(publish_counts(changelog, name))
     queries.append(start(writer, name, f"{checkpoint}/count", trigger))
     return queries
@@ -155,7 +154,7 @@ def start_count_updates(
         rows = updates.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "key", "count")
         write_batch(rows, output_path, name, batch_id)
 
-    source = dedupe_records(post_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
+    source = records_to_count(post_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
     writer = running_counts(source).writeStream.outputMode("update").foreachBatch(run)
     return start(writer, name, checkpoint, {"availableNow": True} if trigger is None else trigger)
 

@@ -63,3 +63,16 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file in one step: under another name first, so that nobody reads half
+    of it.  A file that exists stays as it is."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    new = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(new)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(new, target)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedstream.operators.posts import decode_posts
 from feedstream.schemas import CONSUMER_COMMITS
+from feedstream.session import write_new_file
 from feedstream.sources.topics import Topic
 from feedstream.streaming.runner import start, write_batch
 
@@ -41,17 +41,9 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
 
 def first_positions(spark: SparkSession, checkpoint: str, find: Callable[[], Positions]) -> Positions:
     """The positions that ``find`` gave when the query of ``checkpoint`` first started."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    folder, file = path(checkpoint), path(checkpoint, "start-positions.json")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(file):
-        fs.mkdirs(folder)
-        # Written under another name first, so that a half-written file is never read.
-        new = path(checkpoint, f".start-positions-{uuid.uuid4().hex}")
-        out = fs.create(new)
-        out.write(bytearray(json.dumps(find()).encode()))
-        out.close()
-        fs.rename(new, file)
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint, "start-positions.json")
+    if not file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file):
+        write_new_file(spark, file.toString(), json.dumps(find()))
     text = spark.read.text(file.toString(), wholetext=True).first()[0]
     return {int(p): o for p, o in json.loads(text).items()}
 

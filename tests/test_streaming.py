@@ -20,7 +20,7 @@ from feedstream.streaming import await_all
 from feedstream.streaming.consumers import read_rejected_records, start_dedupe, start_post_cards
 from feedstream.streaming.counting import start_count_updates, start_post_count
 from feedstream.streaming.ingest import read_quarantine, start_listing_ingest
-from feedstream.streaming.tables import read_table_version, start_count_table, table_versions
+from feedstream.streaming.tables import merge_into_table, read_table_version, start_count_table, table_versions
 from tests import brute
 from tests.conftest import data_dir
 
@@ -382,3 +382,23 @@ def test_strict_streaming_ingest_stops_on_bad_listing_and_passes_clean_ones(spar
     with pytest.raises(Exception, match="(listing|child) .* (is|not a post)"):
         other = Topic("reddit-posts", path=f"{scratch}/t2")
         await_all([start_listing_ingest(spark, f"{scratch}/mixed", other, f"{scratch}/q2", f"{scratch}/ck2", strict=True)])
+
+
+def test_a_small_batch_rewrites_only_its_part_of_the_table(spark, scratch):
+    merge, table = merge_into_table(spark, f"{scratch}/table", parts=8), f"{scratch}/table"
+
+    def files():
+        return {os.path.join(root, f) for root, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+
+    expected = {}
+    for batch, changes in enumerate([{f"k{i}": i for i in range(500)}, {"k7": 70}, {"k7": None, "k8": 80}, {"k9": None}, {"new": 1}]):
+        before = files()
+        merge(spark.createDataFrame(list(changes.items()), "key string, value long"), batch)
+        expected = {k: v for k, v in (expected | changes).items() if v is not None}
+        assert dict(read_table_version(spark, table).collect()) == expected
+        assert len(files() - before) <= min(8, len(changes))
+    assert len(table_versions(spark, table)) == 2
+    # A replay of the last batch starts from the version before it.
+    merge_into_table(spark, table)(spark.createDataFrame([("new", 1)], "key string, value long"), 4)
+    assert dict(read_table_version(spark, table).collect()) == expected
+    assert dict(read_table_version(spark, table, 3).collect()) == {k: v for k, v in expected.items() if k != "new"}

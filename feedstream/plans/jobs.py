@@ -22,6 +22,7 @@ from feedstream.sources.tables import read_table, table_path
 from feedstream.sources.topics import Topic, key_partition
 from feedstream.streaming import await_all
 from feedstream.streaming.consumers import (
+    read_hourly_counts,
     start_change_feed,
     start_dedupe,
     start_hourly_counts,
@@ -184,7 +185,7 @@ def hourly_key_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataF
         spark, landed_topic(tables_dir, "post_records", POST_TOPIC), f"{root}/counts", f"{root}/checkpoint"
     )
     await_all([q])
-    return spark.read.schema("window_start TIMESTAMP, key STRING, count BIGINT").parquet(f"{root}/counts")
+    return read_hourly_counts(spark, f"{root}/counts")
 
 
 def feed_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

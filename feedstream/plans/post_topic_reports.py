@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstream.functions.codec import utf8_text
-from feedstream.functions.order import order_key
+from feedstream.functions.order import order_key, order_offset, order_partition
 from feedstream.functions.render import trace_line
 from feedstream.functions.time import hour_start
 from feedstream.operators import changelog as C
@@ -126,13 +126,18 @@ def post_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_post_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per key, the newest record holding a valid post (largest offset, then partition)."""
+    """Per key, the newest record holding a valid post (largest offset, then partition).
+
+    The aggregate sees positions only; posts meet the chosen ones by position, where no
+    key is hot.
+    """
     records = _records(spark, tables_dir).where(F.col("key").isNotNull()).withColumn("key", utf8_text("key"))
-    posts = P.decode_posts(records, keep=("key", "partition", "offset"))
-    latest = posts.groupBy("key").agg(
-        F.max_by(F.struct("partition", "offset", "title", "subreddit", "url"), order_key()).alias("_p")
-    )
-    return latest.select("key", "_p.partition", "_p.offset", "_p.title", "_p.subreddit", "_p.url")
+    posts = kept(P.decode_posts(records, keep=("key", "partition", "offset")), "latest_post_by_key")
+    latest = posts.groupBy("key").agg(F.max(order_key()).alias("_o"))
+    places = latest.select(order_partition("_o").alias("partition"), order_offset("_o").alias("offset"))
+    return posts.join(places, ["partition", "offset"], "left_semi").select(
+        "key", "partition", "offset", "title", "subreddit", "url"
+    ).distinct()
 
 
 def posts_with_published_count(spark: SparkSession, tables_dir: str) -> DataFrame:

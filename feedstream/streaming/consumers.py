@@ -144,7 +144,8 @@ def start_hourly_counts(
     """Count records per key in hourly windows of writer time, as a stream.
 
     Records arriving more than ``watermark`` behind the latest writer time
-    seen are dropped; a window is written once the watermark passes its end.
+    seen are dropped.  Every batch writes the windows that it changed, open ones
+    too; ``read_hourly_counts`` returns the newest count of each.
     Deduplication keys include the timestamp, so its state is evicted with
     the watermark too.
     """
@@ -157,5 +158,15 @@ def start_hourly_counts(
         F.count(F.lit(1)).alias("count")
     )
     rows = counts.select(F.col("window.start").alias("window_start"), "key", "count")
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", output_path)
-    return start(writer, name, checkpoint, _trigger(trigger))
+
+    def run(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, output_path, name, batch_id)
+
+    return start(rows.writeStream.outputMode("update").foreachBatch(run), name, checkpoint, _trigger(trigger))
+
+
+def read_hourly_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Counts that ``start_hourly_counts`` wrote: ``window_start``, ``key``, ``count``.  A count
+    only grows, so the largest is the newest."""
+    reader = spark.read.schema("window_start TIMESTAMP, key STRING, count BIGINT").option("recursiveFileLookup", "true")
+    return reader.parquet(output_path).groupBy("window_start", "key").agg(F.max("count").alias("count"))

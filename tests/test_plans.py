@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from feedstream.operators import listings
 from feedstream.plans import changelog_reports, counter_reports, listing_reports, post_topic_reports, topic_health
 from feedstream.sources.topics import Topic
 from tests.conftest import data_dir
@@ -53,6 +54,18 @@ def test_latest_values_use_hash_aggregates(spark):
         assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
+def test_posts_are_not_carried_through_aggregates(spark):
+    plan = final_plan(post_topic_reports.latest_post_by_key(spark, data_dir("sf0.001")))
+    assert "SortAggregate" not in plan and "parse_json" not in plan
+
+
+def test_listings_are_parsed_once(spark):
+    for report in (listing_reports.new_posts_per_poll, listing_reports.post_listing_stays):
+        assert "parse_json" not in final_plan(report(spark, data_dir("sf0.001")))
+    parsed = final_plan(listings.posts_by_poll(listing_reports._polls(spark, data_dir("sf0.001"))))
+    assert parsed.count("Scan parquet") == 1
+
+
 def test_offset_filter_reaches_the_scan(spark):
     df = post_topic_reports.topic_replay_from_offsets(spark, data_dir("sf0.001"))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(offset,5000010000\)", final_plan(df))

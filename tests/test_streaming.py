@@ -15,6 +15,7 @@ from feedstream.operators import records as R
 from feedstream.plans import jobs, listing_reports, post_topic_reports
 from feedstream.session import PROVIDER, STATE_STORE, ensure_state_store
 from feedstream.sources.lines import read_lines
+from feedstream.sources.tables import read_table
 from feedstream.sources.topics import Topic
 from feedstream.streaming import await_all
 from feedstream.streaming.consumers import read_rejected_records, start_dedupe, start_post_cards
@@ -206,7 +207,7 @@ def test_count_state_and_tap_metrics(spark, scratch):
 
 
 def test_watermark_drops_records_behind_it(spark, scratch):
-    from feedstream.streaming.consumers import start_hourly_counts
+    from feedstream.streaming.consumers import read_hourly_counts, start_hourly_counts
 
     t = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
     schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
@@ -231,8 +232,16 @@ def test_watermark_drops_records_behind_it(spark, scratch):
         os.rename(f"{scratch}/stage{i}/{part}", f"{src}/part-{i}.parquet")
     q = start_hourly_counts(spark, Topic("reddit-posts", path=src), f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
     await_all([q])
-    got = {(r.window_start.hour, r.key): r["count"] for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == {(10, "a"): 2, (11, "a"): 1, (12, "b"): 1}
+    got = {(r.window_start.hour, r.key): r["count"] for r in read_hourly_counts(spark, f"{scratch}/out").collect()}
+    # The last window is still open.
+    assert got == {(10, "a"): 2, (11, "a"): 1, (12, "b"): 1, (15, "c"): 1}
+
+
+def test_hourly_stream_without_late_records_equals_batch(spark, scratch):
+    records = read_table(spark, data_dir(SMALL), "post_records")
+    records.withColumn("timestamp", F.timestamp_micros(F.col("offset") * 1_000_000)).sort("offset").coalesce(1).write.parquet(f"{scratch}/post_records.parquet")
+    stream = jobs.hourly_key_counts_watermarked(spark, scratch).collect()
+    assert sorted(stream) == sorted(post_topic_reports.hourly_key_counts(spark, scratch).collect())
 
 
 def test_continuous_feed_keeps_table_current(spark, scratch):

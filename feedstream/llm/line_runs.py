@@ -4,7 +4,7 @@ ids and deleted.
 Each line starts a suffix: the line and those after it in its document.  Prefix
 doubling ranks suffixes by their first 1, 2, 4, ... lines: the rank by 2n lines
 comes from the rank by n lines of the suffix and of the one n lines later.  A
-rank is the first suffix, in table order, that begins alike, so suffixes of one
+rank is the first suffix, in the order of document ids, that begins alike, so suffixes of one
 rank form an interval whose common prefix is at least that long, and all but the
 first begin with a later copy.  Suffixes that are alone in their interval leave
 the rounds, which end when nothing is repeated at that length.
@@ -60,7 +60,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     A run is a stretch of lines that repeats earlier text, in the same or
     another document, without a break; runs of fewer than ``min_words`` words
-    stay.  "Earlier" is table order: the first copy stays whole.  Lines are
+    stay.  "Earlier" is the order of ``doc_id``, nulls last: the first copy stays whole, however
+    the table is stored.  Only rows that repeat an id follow each other as they come.  Lines are
     compared without white space around them.  Blank lines are passed over: those
     inside a run go with it, others stay.  Returns ``row`` (a number unique to each row), ``doc`` (the row's
     columns as they were), ``text`` (what is left; null for null) and
@@ -70,14 +71,14 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     split = F.transform(
         F.split(F.col("doc.text"), "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line, F.lit(WHITE)).alias("line"))
     )
-    # A document's lines leave the generator one after another, so the suffix
-    # that starts n lines later has a number larger by n.
-    lines = saved(
-        table.select("row", F.filter(split, lambda x: x["line"] != "").alias("lines"))
-        .select("row", F.size("lines").alias("n"), F.posexplode("lines").alias("place", "x"))
+    found = saved(
+        table.select("row", F.col("doc.doc_id").alias("id"), F.filter(split, lambda x: x["line"] != "").alias("lines"))
+        .select("row", "id", F.size("lines").alias("n"), F.posexplode("lines").alias("place", "x"))
         .select(
-            F.monotonically_increasing_id().alias("suffix"),
+            F.col("id").isNull().alias("no_id"),
+            "id",
             "row",
+            "place",
             F.col("x.at").alias("at"),
             (F.col("n") - F.col("place")).alias("left"),
             F.unhex(F.md5(F.col("x.line"))).alias("line"),
@@ -85,6 +86,15 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         ),
         "lines",
     )
+    # A document's lines follow each other in one task, so the suffix that starts n lines
+    # later has a number larger by n.
+    order = ["no_id", "id", "row"]
+    lines = saved(
+        found.repartitionByRange(*order)
+        .sortWithinPartitions(*order, "place")
+        .select(F.monotonically_increasing_id().alias("suffix"), "row", "at", "left", "line", "words"),
+        "lines-in-order",
+    )
     repeated = _ranked(lines, ["line"], ["suffix", "row", "at", "left", "words"], "lines-1")
     copies = saved(_later_copies(repeated), "copied-lines")
 

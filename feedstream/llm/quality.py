@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from feedstream.llm.tokens import WORDS_AND_MARKS, hash_tokens, mix, texts_at_a_time
 
@@ -100,13 +99,15 @@ def quality_score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     that the text is good.  A null text counts as empty."""
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts_at_a_time(batches):
-            scores = [_score(model.value, text) for text in features(batch.column(0).field("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc", "score"])
+    # Only texts go to Python, and only scores come back.
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            batch = pa.RecordBatch.from_arrays([column], ["text"])
+            scores = [_score(model.value, text) for part in texts_at_a_time(iter([batch])) for text in features(part.column(0))]
+            yield pa.array(scores, pa.float64())
 
-    struct = docs.select(F.struct("*").alias("doc"))
-    return struct.mapInArrow(run, StructType([*struct.schema, StructField("score", DoubleType())]))
+    return docs.select(F.struct("*").alias("doc"), score("text").alias("score"))
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -6,6 +6,7 @@ taken from running sums, so the cost doesn't depend on how many tokens there are
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,11 +84,22 @@ def hash_tokens(column: pa.Array, classes: np.ndarray = SPACED) -> tuple[np.ndar
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def texts_at_a_time(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def release_memory() -> None:
+    """Gives free memory back to the system.  Spark keeps a task's Python process for later
+    tasks, where it would only be in the way."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def texts_at_a_time(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes, or one row if it is
     larger, so that a task's memory doesn't depend on the length of texts."""
-    for batch in batches:
-        per_row = max(1, batch.nbytes // max(1, batch.num_rows))
-        step = max(1, size // per_row)
-        for i in range(0, batch.num_rows, step):
-            yield batch.slice(i, step)
+    try:
+        for batch in batches:
+            per_row = max(1, batch.nbytes // max(1, batch.num_rows))
+            step = max(1, size // per_row)
+            for i in range(0, batch.num_rows, step):
+                yield batch.slice(i, step)
+    finally:
+        release_memory()

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstream.llm.bit_filter import parted
@@ -120,8 +120,9 @@ def _pairs_between(placed: DataFrame, sets: DataFrame, percent: int) -> DataFram
     All sets are put in one order, rarest shingle first.  Two similar sets then have
     a shingle in common near the start of both, so only the starts are joined.  The
     place of the first common shingle bounds how many can follow, so few pairs come
-    out.  But a shingle that a large family of edited copies shares can be in many
-    starts, and the join compares all pairs of these.  ``placed`` has ``node`` and
+    out.  Nodes of one root, such as a large family of edited copies, never meet: the
+    roots of a shingle are numbered, two numbers differ in some binary digit, and
+    nodes are joined on having different values of a digit.  ``placed`` has ``node`` and
     ``root``, one row per node."""
     shingles = saved(placed.join(sets, "node").select("node", "root", F.explode("shingles").alias("shingle")), "apart-shingles")
     uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), (F.min("root") < F.max("root")).alias("outside"))
@@ -146,14 +147,26 @@ def _pairs_between(placed: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .select("node", "root", "n", "shared", "short", "at", "s.shingle"),
         "set-starts",
     )
+    number = F.row_number().over(Window.partitionBy("shingle").orderBy("root")) - 1
+    roots = starts.select("shingle", "root").distinct().withColumn("number", F.bin(number))
+    widths = roots.groupBy("shingle").agg(F.max(F.length("number")).alias("width"), F.count("*").alias("roots")).where("roots > 1")
+    digits = F.split(F.lpad("number", F.col("width"), F.lit("0")), "")
+    numbered_roots = saved(
+        roots.join(widths, "shingle")
+        .select("shingle", "root", F.posexplode(digits).alias("digit", "value"))
+        .withColumn("value", F.col("value").cast("int")),
+        "root-digits",
+    )
+    starts = starts.join(numbered_roots, ["shingle", "root"])
     smaller = starts.where("at < short").drop("short")
-    larger = starts.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "n", "shared", "at")])
+    larger = starts.select(
+        "shingle", "digit", (1 - F.col("value")).alias("value"), *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "shared", "at")]
+    )
     most = F.least("shared", "other_shared", F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
     return (
-        smaller.join(larger, "shingle")
+        smaller.join(larger, ["shingle", "digit", "value"])
         .where(
-            (F.col("root") != F.col("other_root"))
-            & (F.struct("n", "node") < F.struct("other_n", "other_node"))
+            (F.struct("n", "node") < F.struct("other_n", "other_node"))
             & ((100 + percent) * most >= percent * (F.col("n") + F.col("other_n")))
         )
         .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))

@@ -38,14 +38,20 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: In the order in which findings at one place are listed.
 KINDS = ("assign", "access", "hex", "packed")
 
-URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+#: An escape sign that was escaped again and again is resolved in one step, so that the
+#: number of layers doesn't grow with the text.
+URL_SIGNS, UNICODE_SIGNS = re.compile(r"%25(?:25)+"), re.compile(r"\\(?:u005[cC]|x5[cC]){2,}")
+URL_ESCAPES = re.compile(rf"(?:{URL_SIGNS.pattern}|%[0-9A-Fa-f]{{2}})+")
+UNICODE_ESCAPES = re.compile(rf"(?:{UNICODE_SIGNS.pattern}|\\u[0-9A-Fa-f]{{4}}|\\x[0-9A-Fa-f]{{2}})+")
 #: Also over several lines, as mail and key files wrap it.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 #: An archive that unpacks to more is itself reported, as "packed", and searched in
-#: parts of this size that overlap.
+#: parts of this size.  A part begins with all of an encoded stretch that the last one cut;
+#: only a stretch that is longer than this itself is searched in pieces.
 MAX_UNPACKED = 1 << 26
+#: What may be one encoded stretch, also over lines.
+UNBROKEN = re.compile(rb"[!-~]+(?:[ \t]*\r?\n[ \t]*[!-~]+)*[ \t\r\n]*")
 PIECE = 1 << 16
 ARCHIVES = (
     (b"\x1f\x8b", "gzip", lambda: zlib.decompressobj(31)),
@@ -83,13 +89,14 @@ class Layer:
 
     def original(self, start: int, end: int) -> tuple[int, int]:
         """The stretch of the outermost text that holds this one."""
-        if self.parent is None:
-            return start, end
-        a, b = bisect_right(self.cuts, start) - 1, bisect_right(self.cuts, end - 1) - 1
-        (first, whole), (last, until) = self.origins[a], self.origins[b]
-        start = first if whole is not None else first + start - self.cuts[a]
-        end = until if until is not None else last + end - self.cuts[b]
-        return self.parent.original(start, end)
+        layer = self
+        while layer.parent is not None:
+            a, b = bisect_right(layer.cuts, start) - 1, bisect_right(layer.cuts, end - 1) - 1
+            (first, whole), (last, until) = layer.origins[a], layer.origins[b]
+            start = first if whole is not None else first + start - layer.cuts[a]
+            end = until if until is not None else last + end - layer.cuts[b]
+            layer = layer.parent
+        return start, end
 
 
 def search(text: str) -> Iterator[tuple[str, int, int]]:
@@ -121,11 +128,11 @@ def _escapes(layer: Layer, pattern: re.Pattern, name: str, decode) -> Iterator[L
 
 
 def _url(escapes: str) -> str:
-    return unquote_to_bytes(escapes).decode("utf-8", "replace")
+    return unquote_to_bytes(URL_SIGNS.sub("%25", escapes)).decode("utf-8", "replace")
 
 
 def _unicode(escapes: str) -> str:
-    units = re.findall(r"[ux]([0-9A-Fa-f]+)", escapes)
+    units = re.findall(r"[ux]([0-9A-Fa-f]+)", UNICODE_SIGNS.sub(r"\\x5c", escapes))
     return b"".join(int(u, 16).to_bytes(2, "big") for u in units).decode("utf-16-be", "replace")
 
 
@@ -154,6 +161,14 @@ def _unpacked(chunks: Iterator[bytes], opener: Callable, used: list[int]) -> Ite
         rest = unpacker.unused_data or next(chunks, b"")
 
 
+def _unbroken_end(data: bytearray) -> int:
+    """The length of the stretch that ``data`` ends in."""
+    last = None
+    for last in UNBROKEN.finditer(data):
+        pass
+    return last.end() - last.start() if last and last.end() == len(data) else 0
+
+
 def _archive(
     layer: Layer, source: Callable[[], Iterator[bytes]], place: Callable[[int], tuple[int, int]], path: str, heads: tuple = ()
 ) -> Iterator[Layer | Finding]:
@@ -177,13 +192,14 @@ def _archive(
         def content(opener=opener) -> Iterator[bytes]:
             return _unpacked(source(), opener, [])
 
-        held = bytearray()
+        held, enough = bytearray(), MAX_UNPACKED
         for piece in content():
             held += piece
-            if len(held) > MAX_UNPACKED:
+            if len(held) > enough:
                 yield Layer(held.decode("utf-8", "replace"), inner, layer, [0], [span])
                 # What lies across the edge is whole in the next part.
-                del held[: -(MAX_UNPACKED // 16)]
+                del held[: -max(MAX_UNPACKED // 16, min(MAX_UNPACKED, _unbroken_end(held)))]
+                enough = len(held) + MAX_UNPACKED
         yield Layer(held.decode("utf-8", "replace"), inner, layer, [0], [span])
         yield from _archive(layer, content, lambda _, span=span: span, inner, (*heads, head))
 

@@ -8,6 +8,7 @@ a small per-bucket table:
 
 * running count:   row number in the bucket + records in earlier buckets
 * running maximum: maximum earlier in the bucket, or in earlier buckets
+* running sum:     sum earlier in the bucket + sums of earlier buckets
 * previous record: the row before in the bucket, or the last row of the
   nearest earlier bucket
 
@@ -95,6 +96,30 @@ def running_max_before(
     )
 
 
+def running_sum_before(
+    df: DataFrame, by: Sequence[str], order_col: str, bucket: Column, value: str, name: str
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over rows of the group with a smaller ``order_col``, 0 for none."""
+    rows = df.withColumn(_BUCKET, bucket).where(F.col(_BUCKET).isNotNull())
+    in_bucket = (
+        Window.partitionBy(*by, _BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    )
+    earlier = rows.groupBy(*by, _BUCKET).agg(F.sum(value).alias("_bsum")).select(
+        *by,
+        _BUCKET,
+        F.sum("_bsum")
+        .over(_group_window(by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_earlier"),
+    )
+    nothing = F.lit(0).cast("bigint")
+    return (
+        rows.withColumn("_within", F.sum(value).over(in_bucket))
+        .join(earlier, [*by, _BUCKET], "inner")
+        .withColumn(name, F.coalesce("_within", nothing) + F.coalesce("_earlier", nothing))
+        .drop("_within", "_earlier", _BUCKET)
+    )
+
+
 def with_previous(
     df: DataFrame,
     by: Sequence[str],

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstream.functions.codec import is_well_formed_utf8, utf8_text
 from feedstream.functions.time import utc_date
-from feedstream.operators.ordered import DEFAULT_OFFSET_BUCKET, offset_bucket, running_max_before
+from feedstream.operators.ordered import (
+    DEFAULT_OFFSET_BUCKET,
+    offset_bucket,
+    running_max_before,
+    running_sum_before,
+    with_previous,
+)
 from feedstream.operators.posts import classify_values
 from feedstream.operators.records import distinct_records
 
@@ -158,6 +164,53 @@ def case_variants(records: DataFrame) -> DataFrame:
     )
 
 
+def times_read(records: DataFrame, commits: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    """Add ``reads``: how often a consumer group read each record, judged by its ``commits``.
+
+    Between two commits of a partition the group read all offsets from the earlier
+    position up to the later one, and nothing if it was set back.  It began, and
+    begins again after a NULL position, at the partition's start.  Where one read ends
+    and the next begins, both cancel out, so only setbacks are left to add up.
+    """
+    start = F.lit(-1)
+    steps = with_previous(
+        commits.select("partition", "commit_id", "position").distinct(),
+        ["partition"],
+        ["commit_id"],
+        offset_bucket("commit_id", bucket_width),
+        ["position"],
+    ).select("partition", F.coalesce("previous_position", start).alias("low"), F.coalesce("position", start).alias("high"))
+    edges = F.inline(F.array(*[F.struct(F.col(at).alias("at"), F.lit(n).alias("reads")) for at, n in (("low", 1), ("high", -1))]))
+    changes = steps.where("low < high").select("partition", edges).groupBy("partition", "at").agg(F.sum("reads").alias("_change"))
+    # A change at an offset comes before the record there.
+    merged = records.select("partition", (2 * F.col("offset") + 1).alias("_at"), F.struct("*").alias("_record")).unionByName(
+        changes.where("_change <> 0").select("partition", (2 * F.col("at")).alias("_at"), "_change"), allowMissingColumns=True
+    )
+    read = running_sum_before(merged, ["partition"], "_at", offset_bucket("_at", 2 * bucket_width), "_change", "reads")
+    return read.where(F.col("_record").isNotNull()).select("_record.*", "reads")
+
+
+def trending_keys(hourly: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """For each hour, the ``k`` keys that rose most above their own level of the ``hours`` before.
+
+    ``hourly`` holds counts as ``window_start``, ``key``, ``count``.  A key scores its count minus the
+    earlier hourly mean, over the root of that mean plus one; only scores above 0 are ranked.
+    """
+    number = F.call_function("div", F.unix_micros("window_start"), F.lit(HOUR_US))
+    day = Window.partitionBy("key").orderBy("_hour").rangeBetween(-hours, -1)
+    level = F.col("before") / hours
+    best = Window.partitionBy("window_start").orderBy(F.desc("score"), "key")
+    return (
+        hourly.withColumn("_hour", number)
+        .withColumn("before", F.coalesce(F.sum("count").over(day), F.lit(0)))
+        .withColumn("score", (F.col("count") - level) / F.sqrt(level + 1))
+        .where("score > 0")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select(F.col("window_start").alias("hour"), "rank", "key", "count", "before", "score")
+    )
+
+
 def key_first_last_seen(records: DataFrame) -> DataFrame:
     """Per key: earliest and latest writer timestamp and distinct records."""
     rows = distinct_records(records.where(F.col("key").isNotNull()), "key", "timestamp").withColumn(
@@ -180,4 +233,6 @@ __all__ = [
     "late_records",
     "partition_offset_ranges",
     "partition_skew",
+    "times_read",
+    "trending_keys",
 ]

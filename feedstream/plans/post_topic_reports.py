@@ -90,6 +90,23 @@ def hourly_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trending_subreddits(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every hour, the ``k`` subreddits that rose most above their own level of the day before."""
+    return T.trending_keys(hourly_key_counts(spark, tables_dir), k)
+
+
+def overcounted_subreddits(spark: SparkSession, tables_dir: str, group: str = "reddit-streams") -> DataFrame:
+    """By how much each running count is too high because the count job was set back and read
+    records again: ``key``, ``records`` read more than once, ``surplus`` reads."""
+    commits = read_table(spark, tables_dir, "consumer_commits").where(
+        (F.col("group_id") == group) & (F.col("topic") == POST_TOPIC)
+    )
+    read = T.times_read(R.counted_records(_records(spark, tables_dir)), commits)
+    return read.where("reads > 1").groupBy("key").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("reads") - 1).alias("surplus")
+    )
+
+
 def key_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: first and last writer time and number of records."""
     return T.key_first_last_seen(_records(spark, tables_dir))

@@ -649,3 +649,31 @@ def lost_numbers(numbers):
         elif lost:
             out.append((n, n, lost))
     return out
+
+
+def r_trending_subreddits(d):
+    hour = dt.timedelta(hours=1)
+    counts = Counter((r["timestamp"].replace(minute=0, second=0, microsecond=0), dec(r["key"])) for r in counted(d))
+    ranked = defaultdict(list)
+    for (start, key), n in counts.items():
+        before = sum(counts.get((start - i * hour, key), 0) for i in range(1, 25))
+        score = (n - before / 24) / math.sqrt(before / 24 + 1)
+        if score > 0:
+            ranked[start].append((-score, key, n, before))
+    return [(s, i, key, n, b, -score) for s, found in ranked.items() for i, (score, key, n, b) in enumerate(sorted(found)[:10], 1)]
+
+
+def r_overcounted_subreddits(d):
+    stood, ranges = {}, defaultdict(list)
+    for c in sorted(distinct(load(d, "consumer_commits"), ["commit_id"]), key=lambda c: c["commit_id"]):
+        if c["group_id"] == "reddit-streams":
+            position = -1 if c["position"] is None else c["position"]
+            ranges[c["partition"]].append((stood.get(c["partition"], -1), position))
+            stood[c["partition"]] = position
+    out = defaultdict(lambda: [0, 0])
+    for r in counted(d):
+        reads = sum(a <= r["offset"] < b for a, b in ranges[r["partition"]])
+        if reads > 1:
+            out[dec(r["key"])][0] += 1
+            out[dec(r["key"])][1] += reads - 1
+    return [(k, *v) for k, v in out.items()]

@@ -51,6 +51,8 @@ CASES = [
     (listing_reports.post_listing_stays, brute.r_post_listing_stays),
     (post_topic_reports.posts_with_published_count, brute.r_posts_with_published_count),
     (post_topic_reports.subreddit_title_terms, brute.r_subreddit_title_terms),
+    (post_topic_reports.trending_subreddits, brute.r_trending_subreddits),
+    (post_topic_reports.overcounted_subreddits, brute.r_overcounted_subreddits),
     (topic_health.undelivered_posts, brute.r_undelivered_posts),
     (counter_reports.counter_lines, brute.r_counter_lines),
     (counter_reports.counter_stray_records, brute.r_counter_stray_records),

@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstream.llm.tables import saved
+from feedstream.llm.tables import saved_without_shuffles
 from feedstream.llm.tokens import hash_tokens, mix, release_memory
 
 #: Bytes of text in a block, on average.
-BLOCK = 24 << 20
+BLOCK = 12 << 20
 END = mix(np.array([0], np.uint64) + np.uint64(12345))
 LEARNED, TUNING, HELD_OUT = range(3)
 #: Estimates are told apart by so many steps for each power of two when weights are fitted.
@@ -96,6 +96,7 @@ def _estimates(texts: pa.Table, counts: pa.Table, column: str, tokens: int) -> t
     # Ranges in order hold the block's distinct hashes in order.
     total = _values(counts.sort_by("part")[column], np.int64)
     single, pair = total[np.unique(gram, return_inverse=True)[1]].reshape(2, -1)
+    del gram
     before = np.roll(single, 1)
     unigram = single / max(tokens, 1)
     return single, before, np.where(before > 0, pair / np.maximum(before, 1), unigram), unigram, starts
@@ -168,7 +169,7 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
     dealt = F.pmod(F.xxhash64("doc_id", "text"), F.element_at(F.lit(blocks), F.col("kind") + 1).cast("long"))
     texts = texts.select((dealt * 3 + F.col("kind")).alias("block"), "doc_id", "text")
 
-    counts = saved(
+    counts = saved_without_shuffles(
         texts.select("block", "text")
         .groupBy("block")
         .applyInArrow(_block_grams(sum(blocks)), "block long, part long, grams array<long>, n array<int>")

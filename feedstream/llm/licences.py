@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstream.llm.licence_texts import LICENCE_TEXTS
 from feedstream.llm.tables import saved
 from feedstream.llm.text import let, run_hashes, words
 
@@ -78,20 +79,29 @@ def _retrieval(df: DataFrame, *keep: str) -> DataFrame:
     return df.select(*keep, "size", F.posexplode(_minima(F.col("runs"))).alias("band", "minimum"))
 
 
-def licence_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, contained: float = CONTAINED) -> DataFrame:
+def known_notices(spark: SparkSession) -> DataFrame:
+    """``licence`` and ``notice`` of the notices and whole licences that come with the library."""
+    rows = [(k, t) for k, texts in NOTICES.items() for t in texts]
+    return spark.createDataFrame([*rows, *LICENCE_TEXTS.items()], "licence string, notice string")
+
+
+def licence_notices(docs: DataFrame, notices: DataFrame | None = None, contained: float = CONTAINED) -> DataFrame:
     """Which licences each text names, and where.
 
-    ``docs`` needs ``doc_id`` and ``text``.  A notice is found where a window has at
+    ``docs`` needs ``doc_id`` and ``text``; ``notices`` has ``licence`` and ``notice``, a
+    sentence or a whole licence (``known_notices`` if not given; ``read_licence_texts``
+    reads a folder).  A notice is found where a window has at
     least ``contained`` of its runs of five words, whatever their case and
     punctuation, among them one that tells it from each similar notice of another
-    licence; each notice needs five words or more.  Returns one row for each row
+    licence; notices of fewer than five words are never found.  Returns one row for each row
     of ``docs``: ``doc_id``, ``n_words`` and ``notices``, an array of ``start``,
     ``end`` (in words, end exclusive) and ``licence``, in order.  A null text has none.
     """
     spark = docs.sparkSession
     known = (
-        spark.createDataFrame([(k, t) for k, texts in notices.items() for t in texts], "licence string, notice string")
+        (known_notices(spark) if notices is None else notices.select("licence", "notice"))
         .withColumn("ws", words(F.lower("notice")))
+        .where(F.size("ws") >= SHINGLE)
         .withColumn("runs", F.array_distinct(F.slice(run_hashes(F.col("ws"), SHINGLE), F.lit(1), F.size("ws") - SHINGLE + 1)))
         # Windows come in sizes of 2, 4, 8, ... runs and start at every half.
         .withColumn("size", F.pow(F.lit(2), F.ceil(F.log2(F.size("runs").cast("double"))) + 1).cast("int"))

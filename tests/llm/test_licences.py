@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import random
 import re
 
+from feedstream.llm.licence_texts import LICENCE_TEXTS, read_licence_texts
 from feedstream.llm.licences import NOTICES, licence_notices
 from tests.llm.rows import documents, given_documents
 
@@ -39,6 +41,46 @@ def test_changed_notices(spark):
     assert [x.licence for x in rows[0].notices] == ["BSD"] and rows[1].notices == []
 
 
+def runs(text):
+    ws = words(text)
+    return {tuple(ws[i : i + 5]) for i in range(len(ws) - 4)}
+
+
+def held_licences(text):
+    """Licences of which the text has enough runs, and one that each similar licence lacks."""
+    found, known = runs(text), {k: runs(t) for k, t in LICENCE_TEXTS.items()}
+    return {
+        k for k, own in known.items()
+        if len(own & found) >= 0.8 * len(own)
+        and all((own - o) & found for other, o in known.items() if other != k and len(own & o) >= 0.8 * len(own) and own - o)
+    }
+
+
+def test_whole_licences_equal_brute_force(spark, tmp_path):
+    for licence, text in LICENCE_TEXTS.items():
+        (tmp_path / f"{licence}.txt").write_text(text)
+    (tmp_path / "short.txt").write_text("too short")
+    rng, texts = random.Random(5), []
+    for text in LICENCE_TEXTS.values():
+        for changed in (0, 1, 3, 6, 9, 12, 20):
+            ws = text.split()
+            for i in rng.sample(range(len(ws)), changed):
+                ws[i] = f"changed{i}"
+            texts.append(" ".join(ws))
+    rows = licence_notices(documents(spark, texts), read_licence_texts(spark, str(tmp_path))).orderBy("doc_id").collect()
+    expected = [held_licences(t) for t in texts]
+    assert [{x.licence for x in r.notices} for r in rows] == expected
+    assert set() in expected and all({k} in expected for k in LICENCE_TEXTS)
+
+
+def test_whole_licences_come_with_the_library(spark):
+    filler = "filler " * 3_000
+    rows = licence_notices(documents(spark, [filler + t + filler for t in LICENCE_TEXTS.values()])).orderBy("doc_id").collect()
+    for (licence, text), r in zip(LICENCE_TEXTS.items(), rows, strict=True):
+        assert (licence, 3_000, 3_000 + len(words(text))) in [(x.licence, x.start, x.end) for x in r.notices]
+        assert {x.licence for x in r.notices} <= {licence, "BSD"}
+
+
 def test_odd_rows(spark):
     mit = "Released under the MIT License"
     texts = [None, "", "MIT", mit, f"{mit}. {mit}", "a b " * 40_000 + mit, (3, mit), (None, mit)]

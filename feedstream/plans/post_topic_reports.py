@@ -19,6 +19,8 @@ from feedstream.operators import changelog as C
 from feedstream.operators import posts as P
 from feedstream.operators import records as R
 from feedstream.operators import topics as T
+from feedstream.operators.stories import story_spread as spread_of_stories
+from feedstream.operators.suggestions import learn_terms, suggest_subreddits
 from feedstream.schemas import POST_TOPIC
 from feedstream.session import kept
 from feedstream.sources.tables import read_table, table_path
@@ -27,6 +29,9 @@ from feedstream.sources.topics import Topic
 # Committed start position used by the replay report: every partition resumes here.
 REPLAY_START_OFFSET = 5_000_010_000
 
+# Posts written before this time teach the subreddit suggestions; later ones get them.
+TEACH_UNTIL = "2026-03-23 00:00:00+00:00"
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "post_records")
@@ -173,6 +178,27 @@ def subreddit_title_terms(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return P.distinctive_terms(kept(P.decode_posts(records, keep=()), "subreddit_title_terms"), k)
 
 
+def _timed_posts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Every valid post with its position and writer time, parsed once and kept."""
+    records = R.distinct_records(_records(spark, tables_dir), "timestamp", "value")
+    return kept(P.decode_posts(records, keep=("partition", "offset", "timestamp")), name)
+
+
+def story_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How stories, posts that share a link or a title, went from subreddit to subreddit."""
+    return spread_of_stories(_timed_posts(spark, tables_dir, "story_spread"))
+
+
+def title_subreddit_suggestions(spark: SparkSession, tables_dir: str, teach_until: str = TEACH_UNTIL) -> DataFrame:
+    """A subreddit for the title of every post written at or after ``teach_until``, learnt from all
+    earlier ones: ``partition``, ``offset``, ``subreddit`` and ``suggested``."""
+    posts = _timed_posts(spark, tables_dir, "title_subreddit_suggestions")
+    earlier = F.col("timestamp") < F.lit(teach_until).cast("timestamp")
+    return suggest_subreddits(posts.where(~earlier), *learn_terms(posts.where(earlier))).select(
+        "partition", "offset", "subreddit", "suggested"
+    )
+
+
 def trace_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One trace line per record, NULL keys and values included (batch rendering)."""
     rows = R.decode_records(R.distinct_records(_records(spark, tables_dir), "key", "value"))

@@ -677,3 +677,32 @@ def r_overcounted_subreddits(d):
             out[dec(r["key"])][0] += 1
             out[dec(r["key"])][1] += reads - 1
     return [(k, *v) for k, v in out.items()]
+
+
+def spread_of_stories(posts):
+    """Posts as (title, subreddit, url, timestamp); posts are joined one by one."""
+    parent = {}
+
+    def top(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for title, _, url, _ in posts:
+        if title.strip(" \t\n"):
+            parent[top(("title", title))] = top(("url", url))
+    story, found = {}, defaultdict(list)
+    for _, _, url, _ in posts:
+        root = top(("url", url))
+        story[root] = min(story.get(root, url), url)
+    for _, subreddit, url, at in posts:
+        found[story[top(("url", url))], subreddit].append(at)
+    ways = defaultdict(list)
+    for (name, subreddit), times in found.items():
+        ways[name].append((min(times), subreddit, len(times)))
+    return [(name, s, at, i, n) for name, way in ways.items() for i, (at, s, n) in enumerate(sorted(way), 1)]
+
+
+def r_story_spread(d):
+    values = ((post_value(dec(r["value"])), r["timestamp"]) for r in distinct(load(d, "post_records")))
+    return spread_of_stories([(*(doc[f] for f in ("title", "subreddit", "url")), at) for (reason, doc), at in values if reason is None])

@@ -53,6 +53,7 @@ CASES = [
     (post_topic_reports.subreddit_title_terms, brute.r_subreddit_title_terms),
     (post_topic_reports.trending_subreddits, brute.r_trending_subreddits),
     (post_topic_reports.overcounted_subreddits, brute.r_overcounted_subreddits),
+    (post_topic_reports.story_spread, brute.r_story_spread),
     (topic_health.undelivered_posts, brute.r_undelivered_posts),
     (counter_reports.counter_lines, brute.r_counter_lines),
     (counter_reports.counter_stray_records, brute.r_counter_stray_records),

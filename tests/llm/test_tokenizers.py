@@ -82,7 +82,7 @@ def test_piece_counts_equal_greedy_cutting(spark, source):
 
     vocabulary = Vocabulary(source)
     pieces = {p.replace(vocabulary.end, END) for p in vocabulary.ids}
-    for docs in (documents(spark, [t for t in ODD if len(t or "") < 1_000], extra=True), given_documents(spark).limit(20), documents(spark, [])):
+    for docs in (documents(spark, [*ODD, *ODD[:6], (3, "again"), (3, "again")], extra=True), given_documents(spark).limit(20), documents(spark, [])):
         for r in piece_counts(docs, source).collect():
             words = [w for s in vocabulary.stretches(r.doc.text or "") for w in vocabulary.words(s)]
             assert r.n_words == len(words)

@@ -157,8 +157,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark window; columns stay as
-    they are."""
+    """``docs`` without the rows that hold a benchmark window; columns stay as they are.
+
+    Of equal texts all go or all stay.  Null and empty texts stay, and so does everything if
+    ``benchmark`` is empty."""
     overlap = benchmark_overlap(docs, benchmark, window)
     hit = saved(overlap.where("n_hit > 0").select("text_key").distinct(), "contaminated")
     # Whether a text is hit depends on nothing but the text.

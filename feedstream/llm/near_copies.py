@@ -180,7 +180,7 @@ def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     ``table`` holds the documents as ``numbered`` gives them; they need ``doc_id``
     and ``text``.  Words are what lies between white
     space, A-Z counting as a-z; a text of fewer than ``shingle`` words is one
-    shingle, and one without words is linked with nothing.  Two documents are
+    shingle, and one without words, or a null, is linked with nothing.  Two documents are
     linked when the shingles they share are at least ``percent`` of those that
     either has.  Returns one row for each row of ``table``: ``row``, ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` it can reach) and
@@ -262,7 +262,8 @@ def near_copies(table: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near copies; columns stay as they are."""
+    """``docs`` with one row of each group of near copies, that with the smallest ``doc_id``;
+    columns stay as they are.  Null texts and texts without words all stay."""
     table = numbered(docs)
     found = near_copies(table, shingle, percent)
     gone = saved(found.where("NOT stays").select("row"), "near-copies")

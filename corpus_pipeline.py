@@ -5,6 +5,10 @@ it works on every document that the step before it kept, and ``sf_dir`` is the f
 with the other tables.  All but the last return the columns of ``documents``; the
 last returns tokens.  ``run`` writes each step's result as Parquet and reads it again
 for the next.
+
+Null and empty texts pass through every filter but the classifier, which scores them as
+empty; their tokens are an empty list.  Rows that repeat an id are judged one by one.  An
+empty table gives an empty result, and without labels or benchmark items nothing is dropped for them.
 """
 
 from __future__ import annotations

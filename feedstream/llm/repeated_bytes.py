@@ -11,7 +11,8 @@ whole; copies of a text settle here, without a look at their bytes.  What is lef
 surroundings of edits and of the ends of passages, goes into a dictionary of distinct
 entries.  Its suffixes are sorted, group by group, and a string is repeated if its
 neighbour in that order begins with the same bytes.  A group too large for one task is
-split by longer names first.
+split by longer names first; parts that are equal repeat whole, and only one of them is
+split further.
 """
 
 from __future__ import annotations
@@ -268,7 +269,18 @@ def _within_dictionary(dictionary: DataFrame, length: int) -> DataFrame:
         if not some:
             break
         reach //= 2
-        dictionary = saved(dictionary.join(large, "group", "left_semi").mapInArrow(_split(length, reach), _ENTRY), "split-entries")
+        parts = saved(
+            dictionary.join(large, "group", "left_semi").mapInArrow(_split(length, reach), _ENTRY).withColumn("part", F.xxhash64("bytes")),
+            "split-entries",
+        )
+        equal = parts.groupBy("group", "part").agg(F.count("*").alias("parts")).where("parts > 1")
+        found.append(
+            parts.join(equal, ["group", "part"], "left_semi").select(
+                "name", F.col("skipped").alias("first"), (F.col("skipped") + F.col("n") - 1).alias("last")
+            )
+        )
+        # One of equal parts stays, for others to be compared with.
+        dictionary = saved(parts.dropDuplicates(["group", "part"]).drop("part"), "distinct-parts")
     starts = found[0]
     for more in found[1:]:
         starts = starts.unionByName(more)

@@ -62,6 +62,26 @@ def test_same_bytes_as_brute_force(spark, monkeypatch, group):
     check(documents(spark, made_up(group), extra=True), 200)
 
 
+def test_equal_parts_of_a_large_group_are_split_once(spark, monkeypatch):
+    sizes, saved = [], repeated_bytes.saved
+
+    def counted(df, name):
+        table = saved(df, name)
+        if name == "split-entries":
+            sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_bytes, "GROUP", 20)
+    monkeypatch.setattr(repeated_bytes, "saved", counted)
+    rng = random.Random(8)
+    # Made up: one long passage behind 60 different beginnings.
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(900))
+    texts = ["".join(rng.choice("ijklmnop ") for _ in range(250)) + passage for _ in range(60)]
+    check(documents(spark, texts), 200)
+    # Each split makes at most two parts of an entry, and only one of them differs between texts.
+    assert sizes and max(sizes) <= 2 * 60 + 20
+
+
 def test_long_texts_are_parsed_in_parts(spark):
     rng = random.Random(5)
     long = "".join(rng.choice("abcdefgh ") for _ in range(300_000))

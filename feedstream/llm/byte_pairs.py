@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from feedstream.llm.vocabulary import Vocabulary
 
 #: Distinct stretches that a task remembers between batches.
 REMEMBERED = 300_000
+#: Places whose pairs are looked up at a time when words come in.
+LOOKED_UP = 1 << 18
 
 
 class Merges:
@@ -44,8 +47,8 @@ class Merges:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.by_key[at], -1)
 
-    def encode(self, words: list[str]) -> list[np.ndarray]:
-        """The token ids of each word."""
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The token ids of each word, as the bytes of 32-bit numbers."""
         ids, end = self.vocabulary.ids, self.vocabulary.end
         start = np.cumsum([0, *map(len, words)])
         # One more place at the end stands for "no neighbour".
@@ -71,7 +74,8 @@ class Merges:
                         heapq.heappush(active, rank)
                     index[rank].append(part)
 
-        add(np.arange(len(symbol) - 1, dtype=np.int32))
+        for at in range(0, len(symbol) - 1, LOOKED_UP):
+            add(np.arange(at, min(at + LOOKED_UP, len(symbol) - 1), dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             places = np.unique(np.concatenate(index.pop(rank)))
@@ -92,7 +96,9 @@ class Merges:
                 heapq.heappush(active, rank)
             add(np.concatenate([places, before[places]]))
         kept = symbol[:-1] >= 0
-        return np.split(symbol[:-1][kept], np.cumsum(np.add.reduceat(kept, start[:-1]))[:-1]) if words else []
+        ids_of_all = symbol[:-1][kept].tobytes()
+        ends = np.append(0, np.cumsum(kept))[start] * symbol.itemsize
+        return [ids_of_all[a:b] for a, b in pairwise(ends.tolist())]
 
 
 def encode_texts(merges: Merges, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
@@ -101,7 +107,7 @@ def encode_texts(merges: Merges, texts: list[str], known: dict[str, bytes]) -> l
     stretches = merges.vocabulary.stretches
     new = {s: merges.vocabulary.words(s) for s in {s for t in texts for s in stretches(t) if s not in known}}
     words = list({w for ws in new.values() for w in ws if isinstance(w, str)})
-    ids = {w: i.tobytes() for w, i in zip(words, merges.encode(words), strict=True)}
+    ids = dict(zip(words, merges.encode(words), strict=True))
     for stretch, ws in new.items():
         known[stretch] = b"".join(ids[w] if isinstance(w, str) else np.int32(w).tobytes() for w in ws)
     return [b"".join(map(known.__getitem__, stretches(t))) for t in texts]
@@ -119,8 +125,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, known = Merges(Vocabulary(source.value)), {}
-        # Larger batches go through the merge ranks less often.
-        for batch in texts_at_a_time(batches, 32 << 20):
+        for batch in texts_at_a_time(batches):
             if len(known) > REMEMBERED:
                 known.clear()
             texts = pc.fill_null(batch.column(0).field("text"), "").to_pylist()

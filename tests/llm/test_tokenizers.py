@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer
@@ -87,3 +88,14 @@ def test_piece_counts_equal_greedy_cutting(spark, source):
             words = [w for s in vocabulary.stretches(r.doc.text or "") for w in vocabulary.words(s)]
             assert r.n_words == len(words)
             assert r.n_pieces == sum(1 if isinstance(w, int) else greedy(w + END, pieces) for w in words)
+
+
+def test_many_new_words_take_little_memory(source):
+    rng = random.Random(3)
+    words = list({"".join(rng.choice("aabcdeeehilnorst") for _ in range(12)) for _ in range(60_000)})
+    merges = Merges(Vocabulary(source))
+    tracemalloc.start()
+    merges.encode(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 * sum(map(len, words))

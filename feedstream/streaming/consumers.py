@@ -20,7 +20,7 @@ from feedstream.operators.posts import classify_values
 from feedstream.schemas import COUNT_TABLE_LABEL
 from feedstream.sources.topics import Topic
 from feedstream.streaming.positions import start_offsets
-from feedstream.streaming.runner import start, write_batch
+from feedstream.streaming.runner import staged_batch, start, write_batch
 from feedstream.streaming.seen import first_copies
 
 HOUR = "1 hour"
@@ -55,14 +55,14 @@ def start_post_cards(
     records = post_topic.read_stream(spark, start_offsets(spark, post_topic, starting_offsets, checkpoint)).select("partition", "offset", "value")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_values(batch).persist()
-        cards = classified.where(F.col("reason").isNull()).select(
-            "partition", "offset", post_card(F.col("title"), F.col("subreddit"), F.col("url")).alias("line")
-        )
-        write_batch(cards, cards_path, group, batch_id, fmt="json")
-        rejects = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
-        write_batch(rejects, quarantine_path, group, batch_id)
-        classified.unpersist()
+        card = post_card(F.col("title"), F.col("subreddit"), F.col("url"))
+        text = F.when(F.col("reason").isNull(), card).otherwise(F.col("raw"))
+        rendered = classify_values(batch).select("partition", "offset", "reason", text.alias("text"))
+        with staged_batch(rendered, f"{checkpoint}/rendered", group, batch_id) as rows:
+            cards = rows.where(F.col("reason").isNull()).select("partition", "offset", F.col("text").alias("line"))
+            write_batch(cards, cards_path, group, batch_id, fmt="json")
+            rejects = rows.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", F.col("text").alias("raw"))
+            write_batch(rejects, quarantine_path, group, batch_id)
 
     return start(records.writeStream.foreachBatch(run), group, checkpoint, _trigger(trigger))
 

@@ -8,7 +8,8 @@ of topics, quarantines and line folders drop.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,3 +54,18 @@ def write_batch(df: DataFrame, root: str, writer: str, batch_id: int, fmt: str =
     folder, and readers count each record once.
     """
     df.write.mode("errorifexists").format(fmt).save(batch_folder(root, writer, batch_id))
+
+
+@contextmanager
+def staged_batch(df: DataFrame, root: str, writer: str, batch_id: int) -> Iterator[DataFrame]:
+    """One micro-batch's rows written to a new folder and read back, for rows that go to
+    several places.  Tasks read them in pieces of limited size, where a cached partition
+    is as large as the part of a file that it came from.  The folder is removed afterwards.
+    """
+    spark, path = df.sparkSession, batch_folder(root, writer, batch_id)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -150,6 +150,17 @@ def test_post_cards_and_quarantine_partition_records(spark):
     assert card.line.startswith(f"Received Reddit Post:\nTitle: {card.title}\nSubreddit: {card.subreddit}\n")
 
 
+def test_post_cards_cache_nothing_and_leave_no_staged_rows(spark, scratch, monkeypatch):
+    def persist(*_):
+        raise AssertionError("a cached partition is as large as the part of a file that it came from")
+
+    topic = Topic("reddit-posts", path=f"{data_dir('sf0.001')}/post_records.parquet")
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    await_all([start_post_cards(spark, topic, f"{scratch}/cards", f"{scratch}/rejects", f"{scratch}/ck")])
+    assert read_lines(spark, f"{scratch}/cards").count() > 0
+    assert not os.listdir(f"{scratch}/ck/rendered")
+
+
 def test_post_cards_quarantine_holds_each_reject_once(spark, scratch):
     src = f"{scratch}/posts"
     land("post_records", src, parts=2, repeat_last=True)

@@ -16,6 +16,7 @@ from feedstream.functions.codec import utf8_text
 from feedstream.functions.json import is_json_string, string_at, with_strict_json
 from feedstream.operators.listings import BAD_JSON, BAD_POST
 from feedstream.schemas import POST_FIELDS
+from feedstream.session import kept
 
 
 def classify_values(records: DataFrame, value: str = "value", fields=POST_FIELDS) -> DataFrame:
@@ -69,10 +70,19 @@ def distinctive_terms(posts: DataFrame, k: int = 10) -> DataFrame:
     number of the subreddit's posts (distinct urls) with it, times the logarithm of all
     subreddits over those that use it.  Equal scores are ranked by term.  Columns:
     ``subreddit``, ``rank``, ``term``, ``posts``, ``subreddits``, ``score``.
+
+    Nearly every post keeps its title, so its terms are counted as they are; only posts seen
+    under several titles have their terms shuffled with the url, to count each once.
     """
     terms = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    used = posts.select("subreddit", "url", F.explode(terms).alias("term")).distinct()
-    per_subreddit = used.groupBy("subreddit", "term").agg(F.count(F.lit(1)).alias("posts"))
+    post = ["subreddit", "url"]
+    titles = posts.groupBy(*post).agg(F.min("title").alias("title"), F.max("title").alias("other"))
+    once = titles.where("title = other").select("subreddit", F.explode(terms).alias("term"))
+    retitled = posts.join(titles.where("title < other").select(*post), post, "left_semi")
+    several = retitled.select(*post, F.explode(terms).alias("term")).distinct().select("subreddit", "term")
+    per_subreddit = kept(
+        once.unionByName(several).groupBy("subreddit", "term").agg(F.count(F.lit(1)).alias("posts")), "subreddit-terms"
+    )
     spread = per_subreddit.groupBy("term").agg(F.count(F.lit(1)).alias("subreddits"))
     total = posts.agg(F.count_distinct("subreddit")).scalar()
     score = F.col("posts") * F.ln(total / F.col("subreddits"))

@@ -353,3 +353,16 @@ def test_wrongly_sized_changelog_value_fails_the_report(spark):
     df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY")
     with pytest.raises(Exception, match="not 8 bytes"):
         C.distinct_changes(C.decode_changelog(df)).collect()
+
+
+def test_distinctive_terms_count_a_retitled_post_once(spark):
+    posts = spark.createDataFrame(
+        [("a", "u1", "red fox"), ("a", "u1", "red fox"), ("a", "u1", "Red hen"), ("a", "u2", "red"), ("b", "u1", "hen"), ("b", "u3", "")],
+        "subreddit string, url string, title string",
+    )
+    terms = P.distinctive_terms(posts)
+    assert {(r.subreddit, r.term, r.posts, r.subreddits) for r in terms.collect()} == {
+        ("a", "red", 2, 1), ("a", "fox", 1, 1), ("a", "hen", 1, 2), ("b", "hen", 1, 2)
+    }
+    # Terms are cut out of titles and counted once, not again for the spread over subreddits.
+    assert "explode" not in terms._jdf.queryExecution().toString()
